@@ -29,8 +29,11 @@ def attr(element: Column, name: str) -> Column:
     return blank_to_null(element.getField(name))
 
 
-def snapshot_stops(plan_rows: DataFrame) -> DataFrame:
-    """One row per plan stop and snapshot folder, times kept as text."""
+def snapshot_stops(plan_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per plan stop and snapshot folder, times kept as text.
+
+    ``keep`` names input columns to carry along (such as ``file_path``).
+    """
     tl, ar, dp = first("s.tl"), first("s.ar"), first("s.dp")
     return plan_rows.select(
         F.col("station"),
@@ -43,6 +46,7 @@ def snapshot_stops(plan_rows: DataFrame) -> DataFrame:
         attr(dp, "pp").alias("departure_platform"),
         snapshot_range().alias("snapshot_range"),
         snapshot_time().alias("snapshot_time"),
+        *keep,
     )
 
 
@@ -72,11 +76,11 @@ def stop_details(rows: DataFrame) -> DataFrame:
     )
 
 
-def messages(change_rows: DataFrame) -> DataFrame:
+def messages(change_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per stop-level message (``s.m``), repeats included.
 
     Stops without messages yield nothing, and messages nested in ``ar`` or
-    ``dp`` are not emitted.
+    ``dp`` are not emitted.  ``keep`` names input columns to carry along.
     """
     m = F.col("m")
     return (
@@ -86,6 +90,7 @@ def messages(change_rows: DataFrame) -> DataFrame:
             F.explode(F.col("s.m")).alias("m"),
             snapshot_range().alias("snapshot_range"),
             snapshot_time().alias("snapshot_time"),
+            *keep,
         )
         .select(
             "station",
@@ -97,6 +102,7 @@ def messages(change_rows: DataFrame) -> DataFrame:
             blank_to_null(m.getField("ts")).alias("message_timestamp"),
             "snapshot_range",
             "snapshot_time",
+            *keep,
         )
     )
 

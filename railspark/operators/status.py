@@ -115,8 +115,15 @@ def stop_outcomes(plan_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
     so the join between them adds no further exchange.  Change-only stops
     (added trains) are not part of the result.
     """
-    plan = latest_plan(plan_rows)
-    status = latest_stop_status(change_rows).select(
+    return outcomes_from_rows(plan_outcome_rows(plan_rows), status_rows(change_rows))
+
+
+def outcomes_from_rows(plan_side: DataFrame, status_side: DataFrame) -> DataFrame:
+    """Stop outcomes from projected plan rows and status rows (see the two row builders)."""
+    plan = greatest_per_key(
+        plan_side, "stop_id", ["snapshot_time", "file_path"] + PLAN_SIDE, PLAN_SIDE
+    )
+    status = greatest_per_key(status_side, "stop_id", STATUS_ORDER, STATUS_COLUMNS[1:]).select(
         "stop_id",
         compact_time("arrival_time_actual").alias("actual_arrival"),
         compact_time("departure_time_actual").alias("actual_departure"),

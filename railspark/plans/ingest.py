@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark import schemas
-from railspark.operators import flatten, movements
+from railspark.operators import compaction, flatten, movements
 from railspark.plans import inputs
 from railspark.sources import feeds, sinks, tables
 from railspark.workspace import table_path
@@ -70,3 +70,14 @@ def read_enriched(spark: SparkSession) -> DataFrame:
         for c in ("message_id", "message_code", "message_type", "message_category", "message_timestamp")
     )
     return sinks.read_parquet_dataset(spark, table_path(spark, "enriched_stops"), schema)
+
+
+def compact_feed_corpus(
+    spark: SparkSession, root: str, profile: str = "analytic", out: str | None = None
+) -> DataFrame:
+    """Write both feeds as pruned XML per snapshot folder; return the minimal-profile rows."""
+    target = out or table_path(spark, f"compact_corpus_{profile}")
+    plan, change = inputs.accepted_plan(spark, root), inputs.accepted_changes(spark, root)
+    for rows in (plan, change):
+        compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), target)
+    return compaction.minimal_rows(plan).unionByName(compaction.minimal_rows(change))
