@@ -81,3 +81,89 @@ def compact_feed_corpus(
     for rows in (plan, change):
         compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), target)
     return compaction.minimal_rows(plan).unionByName(compaction.minimal_rows(change))
+
+
+# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+
+_WITH = "WITH" + inputs.SQL_ACCEPTED
+
+SQL_SNAPSHOT_STOPS = """
+stops AS (
+  SELECT station, s.id AS stop_id, nullif(s.tl[1].c, '') AS train_type,
+         nullif(s.tl[1].n, '') AS train_number, nullif(s.ar[1].pt, '') AS arrival_time,
+         nullif(s.ar[1].pp, '') AS arrival_platform, nullif(s.dp[1].pt, '') AS departure_time,
+         nullif(s.dp[1].pp, '') AS departure_platform,
+         split_part(file_path, '/', 2) AS snapshot_range, split_part(file_path, '/', 3) AS snapshot_time
+  FROM plan_ok),
+msgs AS (
+  SELECT station, stop_id, nullif(mm.id, '') AS message_id, nullif(mm.c, '') AS message_code,
+         nullif(mm.t, '') AS message_type, nullif(mm.cat, '') AS message_category,
+         nullif(mm.ts, '') AS message_timestamp, snapshot_range, snapshot_time
+  FROM (SELECT station, s.id AS stop_id, unnest(s.m) AS mm,
+               split_part(file_path, '/', 2) AS snapshot_range,
+               split_part(file_path, '/', 3) AS snapshot_time
+        FROM change_ok)),
+enriched AS (
+  SELECT stops.*, msgs.message_id, msgs.message_code, msgs.message_type, msgs.message_category,
+         msgs.message_timestamp
+  FROM stops LEFT JOIN msgs
+    ON stops.station = msgs.station AND stops.stop_id = msgs.stop_id
+   AND stops.snapshot_range = msgs.snapshot_range AND stops.snapshot_time = msgs.snapshot_time)"""
+
+_WITH_STOPS = _WITH + "," + SQL_SNAPSHOT_STOPS
+
+REJECTED_FILES_SQL = """
+SELECT 'plan' AS feed, file_path, count(*) FILTER (WHERE bad_record IS NOT NULL) AS bad_records,
+       count(*) AS total_rows
+FROM plan_stops GROUP BY file_path HAVING bad_records > 0
+UNION ALL
+SELECT 'change', file_path, count(*) FILTER (WHERE bad_record IS NOT NULL), count(*)
+FROM change_stops GROUP BY file_path HAVING count(*) FILTER (WHERE bad_record IS NOT NULL) > 0"""
+
+LOAD_PLAN_SNAPSHOTS_SQL = _WITH_STOPS + """
+SELECT * FROM stops"""
+
+LOAD_CHANGE_MESSAGES_SQL = _WITH_STOPS + """
+SELECT * FROM msgs"""
+
+ENRICH_STOPS_WITH_MESSAGES_SQL = _WITH_STOPS + """
+SELECT * FROM enriched"""
+
+_DETAILS = """
+SELECT station AS station_name, s.id AS stop_id, nullif(s.tl[1].c, '') AS train_type,
+       nullif(s.tl[1].n, '') AS train_number, nullif(s.ar[1].pt, '') AS arrival_time,
+       nullif(s.dp[1].pt, '') AS departure_time, {ar_pp} AS arrival_platform,
+       {dp_pp} AS departure_platform, {ar_path} AS arrival_path, {dp_path} AS departure_path
+FROM {table}"""
+
+LOAD_STOP_DETAILS_SQL = _WITH + _DETAILS.format(
+    ar_pp="nullif(s.ar[1].pp, '')",
+    dp_pp="nullif(s.dp[1].pp, '')",
+    ar_path="nullif(s.ar[1].ppth, '')",
+    dp_path="nullif(s.dp[1].ppth, '')",
+    table="plan_ok",
+)
+
+LOAD_CHANGE_STOP_DETAILS_SQL = _WITH + _DETAILS.format(
+    ar_pp="NULL::VARCHAR", dp_pp="NULL::VARCHAR", ar_path="NULL::VARCHAR", dp_path="NULL::VARCHAR",
+    table="change_ok",
+)
+
+COMPACT_FEED_CORPUS_SQL = _WITH + """
+SELECT split_part(file_path, '/', 1) AS feed, file_path, station, s.id AS stop_id,
+       CASE WHEN s.ar[1] IS NOT NULL THEN '' END AS ar_clt,
+       CASE WHEN s.ar[1] IS NOT NULL THEN '' END AS ar_ct,
+       CASE WHEN s.ar[1] IS NOT NULL THEN coalesce(s.ar[1].pt, '') END AS ar_pt,
+       CASE WHEN s.dp[1] IS NOT NULL THEN '' END AS dp_clt,
+       CASE WHEN s.dp[1] IS NOT NULL THEN '' END AS dp_ct,
+       CASE WHEN s.dp[1] IS NOT NULL THEN coalesce(s.dp[1].pt, '') END AS dp_pt
+FROM plan_ok
+UNION ALL
+SELECT split_part(file_path, '/', 1), file_path, station, s.id,
+       CASE WHEN s.ar[1] IS NOT NULL THEN coalesce(s.ar[1].clt, '') END,
+       CASE WHEN s.ar[1] IS NOT NULL THEN coalesce(s.ar[1].ct, '') END,
+       CASE WHEN s.ar[1] IS NOT NULL THEN coalesce(s.ar[1].pt, '') END,
+       CASE WHEN s.dp[1] IS NOT NULL THEN coalesce(s.dp[1].clt, '') END,
+       CASE WHEN s.dp[1] IS NOT NULL THEN coalesce(s.dp[1].ct, '') END,
+       CASE WHEN s.dp[1] IS NOT NULL THEN coalesce(s.dp[1].pt, '') END
+FROM change_ok"""

@@ -47,3 +47,17 @@ def match_station_names(spark: SparkSession, root: str, threshold: float = 70.0)
 def station_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Feed spellings per matched catalogue name."""
     return matching.station_name_variants(inputs.accepted_mapping(spark, root))
+
+
+# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+
+EFFECTIVE_OVERRIDES_SQL = """
+SELECT xml_station_name, arg_max(matched_station, line_no) AS matched_station
+FROM name_overrides GROUP BY xml_station_name"""
+
+DANGLING_OVERRIDE_TARGETS_SQL = """
+SELECT line_no, xml_station_name, matched_station FROM (
+  SELECT xml_station_name, max(line_no) AS line_no,
+         arg_max(matched_station, line_no) AS matched_station
+  FROM name_overrides GROUP BY xml_station_name)
+WHERE matched_station NOT IN (SELECT name FROM station_catalog)"""

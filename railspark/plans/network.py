@@ -78,3 +78,33 @@ def network_components(spark: SparkSession, root: str) -> DataFrame:
 def station_centrality_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of every station of the planned-path network."""
     return network.pagerank(network.network_edges(inputs.accepted_plan(spark, root)))
+
+
+# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+
+SQL_EDGES = """
+paths AS (
+  SELECT string_split(s.ar[1].ppth, '|') AS n FROM plan_ok WHERE s.ar[1].ppth IS NOT NULL
+  UNION ALL
+  SELECT string_split(s.dp[1].ppth, '|') FROM plan_ok WHERE s.dp[1].ppth IS NOT NULL),
+idx AS (SELECT n, unnest(range(1, len(n))) AS i FROM paths),
+pairs AS (SELECT n[i] AS a, n[i + 1] AS b FROM idx),
+edges AS (SELECT a AS src, b AS dst FROM pairs UNION SELECT b, a FROM pairs)"""
+
+STATION_NETWORK_EDGES_SQL = "WITH" + inputs.SQL_ACCEPTED + "," + SQL_EDGES + """
+SELECT src, dst FROM edges"""
+
+NETWORK_COMPONENTS_SQL = "WITH RECURSIVE" + inputs.SQL_ACCEPTED + "," + SQL_EDGES + """,
+reach(a, b) AS (
+  SELECT src, src FROM edges
+  UNION
+  SELECT r.a, e.dst FROM reach r JOIN edges e ON e.src = r.b)
+SELECT a AS station, min(b) AS component, count(*) AS size FROM reach GROUP BY a"""
+
+HOP_DISTANCES_FROM_STATION_SQL = "WITH RECURSIVE" + inputs.SQL_ACCEPTED + "," + SQL_EDGES + """,
+bfs(station, hops) AS (
+  SELECT 'Velmar Hbf', 0
+  UNION
+  SELECT e.dst, b.hops + 1 FROM bfs b JOIN edges e ON e.src = b.station
+  WHERE b.hops < (SELECT count(DISTINCT src) FROM edges))
+SELECT station, min(hops)::INT AS hops FROM bfs GROUP BY station"""

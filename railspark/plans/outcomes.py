@@ -99,3 +99,117 @@ def cancellation_risk_model(
     path = model_path or run_path(spark, "cancellation_risk_model")
     outcomes = inputs.stop_outcomes(spark, root).cache()
     return models.cancellation_risk(outcomes, path, cutoff)
+
+
+# Reference SQL (DuckDB over the landed tables) for the exactly specified queries ------------
+
+_WITH = "WITH" + inputs.SQL_OUTCOMES
+
+LATEST_STOP_STATUS_SQL = _WITH + """
+SELECT stop_id, station, snapshot_time, arrival_time_actual, departure_time_actual,
+       arrival_canceled, departure_canceled, changed_platform
+FROM status_latest"""
+
+STOP_OUTCOMES_SQL = _WITH + """
+SELECT * FROM outcomes"""
+
+CATEGORY_DELAY_SUMMARY_SQL = _WITH + """
+SELECT train_type, count(*) AS stops,
+       count(*) FILTER (WHERE arrival_canceled OR departure_canceled) AS canceled_stops,
+       avg(CASE WHEN NOT arrival_canceled THEN arrival_delay END) AS avg_arrival_delay,
+       avg(CASE WHEN NOT departure_canceled THEN departure_delay END) AS avg_departure_delay
+FROM outcomes GROUP BY train_type"""
+
+DELAY_BY_HOUR_OF_DAY_SQL = _WITH + """
+SELECT hour(planned_arrival)::INT AS hour, count(*) AS measured_stops,
+       avg(arrival_delay) AS avg_arrival_delay
+FROM outcomes WHERE arrival_delay IS NOT NULL AND NOT arrival_canceled
+GROUP BY 1"""
+
+DAILY_STATION_TRAFFIC_SQL = _WITH + """
+SELECT station, date, sum(a)::BIGINT AS arrivals, sum(d)::BIGINT AS departures FROM (
+  SELECT station, planned_arrival::DATE AS date, 1 AS a, 0 AS d FROM outcomes
+  WHERE station IS NOT NULL AND planned_arrival IS NOT NULL
+  UNION ALL
+  SELECT station, planned_departure::DATE, 0, 1 FROM outcomes
+  WHERE station IS NOT NULL AND planned_departure IS NOT NULL)
+GROUP BY station, date"""
+
+FIRST_LAST_SERVICE_SQL = _WITH + """
+SELECT station, planned_departure::DATE AS date, min(planned_departure) AS first_departure,
+       max(planned_departure) AS last_departure, count(*) AS departures
+FROM outcomes WHERE station IS NOT NULL AND planned_departure IS NOT NULL
+GROUP BY station, date"""
+
+PUNCTUALITY_PER_STATION_DAY_SQL = _WITH + """
+SELECT *, CASE WHEN measured > 0 THEN punctual / measured END AS punctual_share FROM (
+  SELECT station, planned_arrival::DATE AS date, count(*) AS planned,
+         count(*) FILTER (WHERE arrival_canceled) AS canceled,
+         count(*) FILTER (WHERE arrival_delay IS NOT NULL AND NOT arrival_canceled) AS measured,
+         count(*) FILTER (WHERE arrival_delay IS NOT NULL AND NOT arrival_canceled
+                          AND arrival_delay < 6) AS punctual
+  FROM outcomes WHERE station IS NOT NULL AND planned_arrival IS NOT NULL
+  GROUP BY station, date)"""
+
+PLATFORM_CHANGES_SQL = _WITH + """
+SELECT stop_id, station, planned_platform, changed_platform FROM outcomes
+WHERE planned_platform IS NOT NULL AND changed_platform IS NOT NULL
+  AND planned_platform <> changed_platform"""
+
+STATION_DELAY_RANKING_SQL = _WITH + """
+SELECT row_number() OVER (ORDER BY avg_arrival_delay DESC, station ASC)::INT AS rank,
+       station, avg_arrival_delay, measured_stops
+FROM (SELECT station, avg(arrival_delay) AS avg_arrival_delay, count(*) AS measured_stops
+      FROM outcomes
+      WHERE station IS NOT NULL AND arrival_delay IS NOT NULL AND NOT arrival_canceled
+      GROUP BY station HAVING count(*) >= 20)
+QUALIFY rank <= 10"""
+
+BUSIEST_HOURS_ROLLUP_SQL = _WITH + """,
+d AS (SELECT station, hour(planned_departure)::INT AS hour FROM outcomes
+      WHERE station IS NOT NULL AND planned_departure IS NOT NULL)
+SELECT 'station_hour' AS level, station, hour, count(*) AS departures FROM d GROUP BY station, hour
+UNION ALL SELECT 'station', station, NULL, count(*) FROM d GROUP BY station
+UNION ALL SELECT 'total', NULL, NULL, count(*) FROM d"""
+
+CANCELLATION_PIVOT_BY_CATEGORY_SQL = _WITH + """,
+c AS (SELECT train_type, (arrival_canceled OR departure_canceled) AS x,
+             isodow(coalesce(planned_departure, planned_arrival)) AS wd FROM outcomes)
+SELECT train_type,
+  count(*) FILTER (WHERE x AND wd = 1) AS mon, count(*) FILTER (WHERE x AND wd = 2) AS tue,
+  count(*) FILTER (WHERE x AND wd = 3) AS wed, count(*) FILTER (WHERE x AND wd = 4) AS thu,
+  count(*) FILTER (WHERE x AND wd = 5) AS fri, count(*) FILTER (WHERE x AND wd = 6) AS sat,
+  count(*) FILTER (WHERE x AND wd = 7) AS sun
+FROM c GROUP BY train_type"""
+
+_TRIPS = """,
+r AS (SELECT regexp_extract(stop_id, '^(.*)-[^-]*$', 1) AS trip, stop_id, station, arrival_delay,
+             coalesce(planned_departure, planned_arrival) AS t_dep,
+             coalesce(planned_arrival, planned_departure) AS t_arr
+      FROM outcomes WHERE len(string_split(stop_id, '-')) >= 3)"""
+
+TRAIN_RUNS_SQL = _WITH + _TRIPS + """,
+x AS (SELECT trip, stop_id, station, t_dep AS t FROM r WHERE t_dep IS NOT NULL),
+o AS (SELECT trip, station AS origin FROM x
+      QUALIFY row_number() OVER (PARTITION BY trip ORDER BY t, stop_id) = 1),
+d AS (SELECT trip, station AS destination FROM x
+      QUALIFY row_number() OVER (PARTITION BY trip ORDER BY t DESC, stop_id ASC) = 1)
+SELECT trip, count(*) AS stops, any_value(origin) AS origin, any_value(destination) AS destination,
+       min(t) AS first_time, max(t) AS last_time
+FROM x JOIN o USING (trip) JOIN d USING (trip) GROUP BY trip"""
+
+TRIP_DELAY_PROGRESSION_SQL = _WITH + _TRIPS + """
+SELECT stop_id, trip,
+       row_number() OVER (PARTITION BY trip ORDER BY t_arr, stop_id)::INT AS seq, station,
+       arrival_delay,
+       arrival_delay - lag(arrival_delay) OVER (PARTITION BY trip ORDER BY t_arr, stop_id)
+         AS delay_change
+FROM r WHERE t_arr IS NOT NULL"""
+
+DEPARTURE_HEADWAYS_SQL = _WITH + """
+SELECT stop_id, station, line, planned_departure,
+       date_diff('minute', lag(planned_departure) OVER (
+         PARTITION BY station, line ORDER BY planned_departure, stop_id), planned_departure)::DOUBLE
+         AS headway_minutes
+FROM outcomes
+WHERE station IS NOT NULL AND line IS NOT NULL AND planned_departure IS NOT NULL"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark.operators import reports
-from railspark.plans import inputs
+from railspark.plans import ingest, inputs
 from railspark.sources import sinks
 from railspark.workspace import table_path
 
@@ -38,3 +38,33 @@ def report_peak_departures(spark: SparkSession, root: str) -> DataFrame:
     """Write the mean daily peak departures report and read it back."""
     report = reports.average_peak_departures(inputs.enriched_stops(spark, root))
     return sinks.write_report_parquet(report, table_path(spark, "report_peak_departures"))
+
+
+# Reference SQL (DuckDB over the landed tables), default parameters -------------------------
+
+_WITH_ENRICHED = "WITH" + inputs.SQL_ACCEPTED + "," + ingest.SQL_SNAPSHOT_STOPS
+
+_DAILY_DELAY = _WITH_ENRICHED + """,
+k AS (SELECT station, left(arrival_time, 6) AS day,
+             (TRY_CAST(message_timestamp AS BIGINT) - TRY_CAST(arrival_time AS BIGINT)) / 60.0 AS d
+      FROM enriched
+      WHERE station IS NOT NULL AND arrival_time IS NOT NULL AND message_timestamp IS NOT NULL),
+dd AS (SELECT station, day, avg(d) AS avg_daily_delay FROM k GROUP BY station, day)"""
+
+DAILY_DELAY_SQL = _DAILY_DELAY + """
+SELECT * FROM dd"""
+
+REPORT_AVERAGE_DAILY_DELAY_SQL = _DAILY_DELAY + """
+SELECT station, avg(avg_daily_delay) AS average_daily_delay FROM dd GROUP BY station"""
+
+_PEAK = _WITH_ENRICHED + """,
+k AS (SELECT station, left(departure_time, 6) AS day FROM enriched
+      WHERE departure_time IS NOT NULL
+        AND TRY_CAST(substr(departure_time, 7, 2) AS INTEGER) IN (7, 8, 17, 18)),
+dd AS (SELECT station, day, count(*) AS daily_peak_departures FROM k GROUP BY station, day)"""
+
+DAILY_PEAK_DEPARTURES_SQL = _PEAK + """
+SELECT * FROM dd"""
+
+REPORT_PEAK_DEPARTURES_SQL = _PEAK + """
+SELECT station, avg(daily_peak_departures) AS avg_departures_peak_time FROM dd GROUP BY station"""

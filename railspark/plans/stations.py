@@ -24,3 +24,38 @@ def nearest_station(
 def unlocatable_stations(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue entries without a main EVA entry or without usable coordinates."""
     return stations.unlocatable_stations(tables.station_catalog(spark, root))
+
+
+# Reference SQL (DuckDB over the landed tables), default parameters -------------------------
+
+SQL_STATIONS = """
+stations AS (
+  SELECT number AS station_number, ifopt, name AS station_name, e.number AS eva_number,
+         e.geographicCoordinates.coordinates[2] AS latitude,
+         e.geographicCoordinates.coordinates[1] AS longitude
+  FROM (SELECT number, ifopt, name, unnest(evaNumbers) AS e FROM station_catalog)
+  WHERE e.isMain)"""
+
+INGEST_STATION_CATALOG_SQL = "WITH" + SQL_STATIONS + """
+SELECT * FROM stations"""
+
+LOOKUP_STATION_SQL = "WITH" + SQL_STATIONS + """
+SELECT station_name, station_number, ifopt, longitude, latitude FROM stations
+WHERE station_name ILIKE '%markt%' ESCAPE '\\'"""
+
+NEAREST_STATION_SQL = "WITH" + SQL_STATIONS + """
+SELECT station_name, station_number, latitude, longitude,
+       sqrt(pow(latitude - 52.45, 2) + pow(longitude - 13.30, 2)) AS distance
+FROM stations ORDER BY distance ASC NULLS LAST, station_number, eva_number LIMIT 1"""
+
+UNLOCATABLE_STATIONS_SQL = """
+WITH m AS (
+  SELECT catalog_pos, number, name,
+         list_filter(coalesce(evaNumbers, []), lambda e: coalesce(e.isMain, false)) AS mains
+  FROM station_catalog)
+SELECT catalog_pos, number, name,
+       CASE WHEN len(mains) = 0 THEN 'no_main_eva' ELSE 'no_coordinates' END AS reason
+FROM m
+WHERE len(mains) = 0
+   OR len(list_filter(mains, lambda e: len(list_filter(
+        coalesce(e.geographicCoordinates.coordinates, []), lambda c: c IS NOT NULL)) >= 2)) = 0"""

@@ -63,3 +63,21 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(quality.check_foreign_keys(fact, "date", warehouse.dim_date(plan), "date_id", "date"))
         .unionByName(quality.check_foreign_keys(fact, "time", warehouse.dim_time(plan), "time_id", "time"))
     )
+
+
+# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+
+_PLANNED_TIMES = "WITH" + inputs.SQL_ACCEPTED + f""",
+t AS (SELECT {inputs.sql_compact_time("nullif(s.ar[1].pt, '')")} AS t FROM plan_ok
+      UNION ALL
+      SELECT {inputs.sql_compact_time("nullif(s.dp[1].pt, '')")} FROM plan_ok)"""
+
+DIM_DATE_SQL = _PLANNED_TIMES + """
+SELECT DISTINCT strftime(t, '%y%m%d') AS date_id, t::DATE AS full_date, year(t)::INT AS year,
+       month(t)::INT AS month, day(t)::INT AS day
+FROM t WHERE t IS NOT NULL"""
+
+DIM_TIME_SQL = _PLANNED_TIMES + """
+SELECT DISTINCT strftime(t, '%H%M') AS time_id, hour(t)::INT AS hour, minute(t)::INT AS minute,
+       hour(t) IN (7, 8, 17, 18) AS is_peak
+FROM t WHERE t IS NOT NULL"""
