@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from railspark.functions.times import minutes_between, trip_of
 
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
-EPOCH = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "2000-01-01 00:00:00"
 
 
 def stop_time(departure_first: bool = True) -> Column:
@@ -175,7 +175,7 @@ def cancellation_pivot_by_category(outcomes: DataFrame) -> DataFrame:
 
 
 def _minutes_since_epoch(ts: Column) -> Column:
-    return F.timestamp_diff("MINUTE", EPOCH, ts)
+    return F.timestamp_diff("MINUTE", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), ts)
 
 
 def train_runs(outcomes: DataFrame) -> DataFrame:
