@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,19 +11,14 @@ def route_stations(path: Column) -> Column:
     return F.split(path, r"\|", -1)
 
 
-def consecutive_pairs(names: Column) -> Column:
-    """Array of ``struct(a, b)`` for each pair of neighbouring names.
+def neighbour_pairs(df: DataFrame, names: str) -> DataFrame:
+    """One ``(a, b)`` row per pair of neighbouring names in the array column ``names``.
 
-    A NULL or one-name array gives no pair.  The index sequence is only built
-    for two or more names, because ``sequence(1, 0)`` would run backwards.
+    ``posexplode`` emits each name with its position and the next name is
+    looked up by index, so no higher-order function runs per element; a NULL
+    or one-name array yields no row.
     """
-    n = F.size(names)
-    return F.when(
-        n >= 2,
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.struct(
-                F.element_at(names, i).alias("a"), F.element_at(names, i + 1).alias("b")
-            ),
-        ),
-    )
+    exploded = df.select(F.posexplode(names).alias("i", "a"), F.col(names).alias("_names"))
+    return exploded.select(
+        "a", F.try_element_at("_names", F.col("i") + F.lit(2)).alias("b")
+    ).where(F.col("i") < F.size("_names") - 1)

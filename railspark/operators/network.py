@@ -5,9 +5,9 @@ path (``ppth``), in both directions, de-duplicated with map-side combining.
 The graph algorithms are level-synchronous DataFrame loops: each step is a
 join of the current frontier (or rank vector) with the cached edge list and
 an aggregation by destination.  The driver only sees one scalar per step to
-decide whether to stop; vertices, paths and ranks stay distributed, and the
-lineage is cut in the shared checkpoint folder every few steps so that a lost
-executor recomputes from the last checkpoint, not from the first step.
+decide whether to stop; vertices, paths and ranks stay distributed, and each
+step's result is checkpointed in the shared checkpoint folder, so plans stay
+short and a lost executor recomputes from the last step, not the first.
 """
 
 from __future__ import annotations
@@ -15,73 +15,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railspark.functions.paths import consecutive_pairs, route_stations
-from railspark.operators.flatten import attr, first
+from railspark.functions.paths import neighbour_pairs, route_stations
+from railspark.operators.flatten import first
+from railspark.operators.joins import fits_broadcast
 from railspark.workspace import cut_lineage
 
-CHECKPOINT_EVERY = 4
+def edges_of_paths(paths: DataFrame) -> DataFrame:
+    """Distinct directed edges from a one-column frame of pipe-joined paths (``path``).
+
+    Pairs are de-duplicated in one direction first (a map-side combined
+    aggregation that shrinks millions of path steps to the network's size),
+    then mirrored.
+    """
+    names = paths.where(F.col("path").isNotNull()).select(route_stations(F.col("path")).alias("n"))
+    one_way = neighbour_pairs(names, "n").distinct()
+    both = one_way.union(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.distinct().select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def network_edges(plan_rows: DataFrame) -> DataFrame:
     """Distinct directed edges ``(src, dst)`` between neighbouring path names.
 
-    The row's own station is not linked to its paths, a one-name path adds
+    Paths are the ``ppth`` of the first arrival and first departure.  The
+    row's own station is not linked to its paths, a one-name path adds
     nothing, and self-loops are kept.
     """
     paths = F.array(first("s.ar").getField("ppth"), first("s.dp").getField("ppth"))
-    pairs = (
-        plan_rows.select(F.explode(paths).alias("path"))
-        .where(F.col("path").isNotNull())
-        .select(F.explode(consecutive_pairs(route_stations(F.col("path")))).alias("p"))
-    )
-    both = F.array(
-        F.struct(F.col("p.a").alias("src"), F.col("p.b").alias("dst")),
-        F.struct(F.col("p.b").alias("src"), F.col("p.a").alias("dst")),
-    )
-    return pairs.select(F.explode(both).alias("e")).select("e.src", "e.dst").distinct()
+    return edges_of_paths(plan_rows.select(F.explode(paths).alias("path")))
 
 
 def network_edges_of_details(stop_details: DataFrame) -> DataFrame:
     """Edges from a stop-details table (``arrival_path``, ``departure_path``)."""
     paths = F.array("arrival_path", "departure_path")
-    pairs = (
-        stop_details.select(F.explode(paths).alias("path"))
-        .where(F.col("path").isNotNull())
-        .select(F.explode(consecutive_pairs(route_stations(F.col("path")))).alias("p"))
-    )
-    both = F.array(
-        F.struct(F.col("p.a").alias("src"), F.col("p.b").alias("dst")),
-        F.struct(F.col("p.b").alias("src"), F.col("p.a").alias("dst")),
-    )
-    return pairs.select(F.explode(both).alias("e")).select("e.src", "e.dst").distinct()
+    return edges_of_paths(stop_details.select(F.explode(paths).alias("path")))
 
 
 def _materialise(df: DataFrame, step: int) -> DataFrame:
-    if step % CHECKPOINT_EVERY == 0:
-        return cut_lineage(df)
-    return df.cache()
+    """Materialise a step's result in the checkpoint folder.
+
+    Each step's result is tiny next to the feeds, and a short plan keeps the
+    per-step planning cost flat; a lost executor recomputes one step at most.
+    """
+    return cut_lineage(df)
+
+
+class _Side:
+    """Joins against a frame that is broadcast when a size check allows it."""
+
+    def __init__(self, df: DataFrame, small: bool):
+        self.df = df
+        self.small = small
+
+    @staticmethod
+    def of(df: DataFrame) -> "_Side":
+        df = cut_lineage(df)
+        return _Side(df, fits_broadcast(df))
+
+    def rhs(self, df: DataFrame | None = None) -> DataFrame:
+        """``df`` (default: the edges), hinted for broadcast when the network is small."""
+        target = self.df if df is None else df
+        return F.broadcast(target) if self.small else target
 
 
 def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     """Fewest-hop distance from ``source`` to every reachable station.
 
-    A source outside the network yields only its own row at 0 hops.
+    A source outside the network yields only its own row at 0 hops.  The
+    visited set and frontier are bounded by the station count, so they are
+    broadcast whenever the edge list itself is.
     """
     spark = edges.sparkSession
-    edges = edges.select("src", "dst").cache()
+    net = _Side.of(edges.select("src", "dst"))
     visited = spark.createDataFrame([(source, 0)], "station string, hops int")
-    frontier = visited
+    frontier = visited.select("station")
     step = 0
     while True:
         step += 1
-        reached = (
-            frontier.join(edges, frontier["station"] == edges["src"])
+        new = (
+            frontier.join(net.rhs(), frontier["station"] == net.df["src"])
             .select(F.col("dst").alias("station"))
+            .join(net.rhs(visited.select("station")), "station", "left_anti")
             .distinct()
+            .withColumn("hops", F.lit(step))
         )
-        new = reached.join(visited, "station", "left_anti").withColumn("hops", F.lit(step))
         new = _materialise(new, step)
-        if new.isEmpty():
+        if new.count() == 0:
             break
         visited = _materialise(visited.unionByName(new), step)
         frontier = new.select("station")
@@ -100,29 +118,31 @@ def shortest_route(edges: DataFrame, source: str, target: str) -> DataFrame:
     schema = "source string, target string, path array<string>, hops int"
     if source == target:
         return spark.createDataFrame([(source, target, [source], 0)], schema)
-    edges = edges.select("src", "dst").cache()
+    net = _Side.of(edges.select("src", "dst"))
     frontier = spark.createDataFrame([(source, [source])], "station string, path array<string>")
     visited = frontier.select("station")
     step = 0
     while True:
         step += 1
         extended = (
-            frontier.join(edges, frontier["station"] == edges["src"])
+            frontier.join(net.rhs(), frontier["station"] == net.df["src"])
             .select(F.col("dst").alias("station"), F.concat("path", F.array("dst")).alias("path"))
-            .join(visited, "station", "left_anti")
+            .join(net.rhs(visited), "station", "left_anti")
             .groupBy("station")
             .agg(F.min("path").alias("path"))
         )
         extended = _materialise(extended, step)
-        hit = extended.where(F.col("station") == F.lit(target))
-        if not hit.isEmpty():
-            return hit.select(
+        counts = extended.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("station") == F.lit(target)).alias("hit")
+        ).first()
+        if counts["hit"]:
+            return extended.where(F.col("station") == F.lit(target)).select(
                 F.lit(source).alias("source"),
                 F.lit(target).alias("target"),
                 "path",
                 (F.size("path") - 1).alias("hops"),
             )
-        if extended.isEmpty():
+        if counts["n"] == 0:
             return spark.createDataFrame([], schema)
         visited = _materialise(visited.unionByName(extended.select("station")), step)
         frontier = extended
@@ -134,10 +154,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Min-label propagation: each round every station takes the smallest label
     among itself and its neighbours; the loop ends when no label changes.
     """
-    edges = edges.select("src", "dst").cache()
+    net = _Side.of(edges.select("src", "dst"))
     labels = (
-        edges.select(F.col("src").alias("station"))
-        .union(edges.select(F.col("dst").alias("station")))
+        net.df.select(F.col("src").alias("station"))
+        .union(net.df.select(F.col("dst").alias("station")))
         .distinct()
         .withColumn("component", F.col("station"))
     )
@@ -146,7 +166,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         step += 1
         offered = (
-            labels.join(edges, labels["station"] == edges["src"])
+            labels.join(net.rhs(), labels["station"] == net.df["src"])
             .select(F.col("dst").alias("station"), F.col("component").alias("offer"))
             .groupBy("station")
             .agg(F.min("offer").alias("offer"))
@@ -154,61 +174,61 @@ def connected_components(edges: DataFrame) -> DataFrame:
         updated = labels.join(offered, "station", "left").select(
             "station",
             F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
+            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed"),
         )
         updated = _materialise(updated, step)
-        if updated.where(F.col("changed")).isEmpty():
-            labels = updated.select("station", "component")
-            break
+        changed = updated.agg(F.count_if("changed")).first()[0]
         labels = updated.select("station", "component")
+        if changed == 0:
+            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("station", "component", "size")
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200
+    edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, max_iter: int = 500
 ) -> DataFrame:
     """PageRank with uniform teleport over the stations of the edge list.
 
     Every station has an out-edge in an undirected network, so there is no
-    dangling mass.  Iterates until the L1 change of the rank vector is below
-    ``tol``.
+    dangling mass.  Power iteration stops once the L1 change of the rank
+    vector bounds every rank's error below ``rel_tol`` of the smallest
+    possible rank, ``(1 - damping) / N``.  Each iteration is one job: the new
+    ranks and their change are computed together and cached.
     """
-    edges = edges.select("src", "dst").distinct()
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = edges.join(out_deg, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("out")).alias("w")
+    pairs = edges.select("src", "dst").distinct()
+    out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    weighted = pairs.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+    net = _Side.of(weighted)
+    stations = cut_lineage(
+        pairs.select(F.col("src").alias("station")).union(pairs.select(F.col("dst").alias("station"))).distinct()
     )
-    weighted = cut_lineage(weighted)
-    stations = (
-        edges.select(F.col("src").alias("station"))
-        .union(edges.select(F.col("dst").alias("station")))
-        .distinct()
-    )
-    stations = cut_lineage(stations)
     n = stations.count()
     if n == 0:
         return stations.withColumn("pagerank", F.lit(0.0))
+    teleport = (1.0 - damping) / n
+    # L1 change c bounds the remaining error by c * damping / (1 - damping).
+    tol = rel_tol * teleport * (1.0 - damping) / damping
     ranks = cut_lineage(stations.withColumn("pagerank", F.lit(1.0 / n)))
     for step in range(1, max_iter + 1):
         contrib = (
-            ranks.join(weighted, ranks["station"] == weighted["src"])
+            ranks.join(net.rhs(), ranks["station"] == net.df["src"])
             .groupBy(F.col("dst").alias("station"))
             .agg(F.sum(F.col("pagerank") * F.col("w")).alias("c"))
         )
-        new = stations.join(contrib, "station", "left").select(
-            "station",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias(
-                "pagerank"
-            ),
+        new = (
+            ranks.withColumnRenamed("pagerank", "old")
+            .join(contrib, "station", "left")
+            .select(
+                "station",
+                (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("pagerank"),
+                "old",
+            )
+            .withColumn("change", F.abs(F.col("pagerank") - F.col("old")))
         )
         new = _materialise(new, step)
-        delta = (
-            new.join(ranks.withColumnRenamed("pagerank", "old"), "station")
-            .agg(F.sum(F.abs(F.col("pagerank") - F.col("old"))))
-            .first()[0]
-        )
-        ranks = new
+        delta = new.agg(F.sum("change")).first()[0]
+        ranks = new.select("station", "pagerank")
         if delta is not None and delta < tol:
             break
     return ranks
