@@ -9,7 +9,9 @@ category, line, planned platform, and hour and weekday of the planned time.
   median is the loss-optimal point forecast for mean absolute error, and
   each group's median is a distributed ``percentile_approx`` aggregation.
 * Cancellation probability is a Spark ML logistic regression over one-hot
-  encoded features.
+  encoded features; its regularisation strength is chosen on a held-out
+  part of the training stops by log loss, so features without signal are
+  shrunk towards the base rate instead of fitting noise.
 
 Both models are stored under a path so that scoring can run separately.
 """
@@ -20,8 +22,10 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +134,9 @@ def forecast_delays(
     return model.transform(test).select("stop_id", "predicted_delay")
 
 
+REG_GRID = [0.01, 0.1, 0.3, 1.0]
+
+
 def _cancel_pipeline() -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES
@@ -141,11 +148,24 @@ def _cancel_pipeline() -> Pipeline:
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURES], outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=50
+        featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50
     )
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
+def _tuned_cancel_model(train: DataFrame, seed: int = 42) -> PipelineModel:
+    pipeline = _cancel_pipeline()
+    lr = pipeline.getStages()[-1]
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+        trainRatio=0.8,
+        seed=seed,
+    )
+    return search.fit(train).bestModel
+
+
 def _cancel_rows(outcomes: DataFrame) -> DataFrame:
     rows = with_features(outcomes, F.coalesce("planned_departure", "planned_arrival"))
     rows = rows.where(F.col("t").isNotNull())
@@ -162,7 +182,7 @@ def cancellation_risk(
     rows = _cancel_rows(outcomes)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = rows.where(F.col("t") < cut).cache()
-    model = _cancel_pipeline().fit(train)
+    model = _tuned_cancel_model(train)
     model.write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     scored = model.transform(rows.where(F.col("t") >= cut))
