@@ -2,7 +2,8 @@
 
 Broadcasting removes the shuffle of the large side, but only a side with a
 known bound may be shipped to every executor.  These helpers count the small
-side first (it is cached, so the count is the only extra pass) and broadcast
+side first (it is checkpointed, so the count reads the small stored copy and
+the join does not recompute it) and broadcast
 it only under ``railspark.broadcast.maxRows``; above that they fall back to a
 shuffle join, which adaptive execution may still turn into a broadcast or
 split for skew at run time.
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.workspace import cut_lineage
+
 MAX_ROWS_CONF = "railspark.broadcast.maxRows"
 DEFAULT_MAX_ROWS = 1_000_000
 
@@ -36,7 +39,7 @@ def join_checked(
     max_rows: int | None = None,
 ) -> DataFrame:
     """``large.join(small, on, how)``, broadcasting ``small`` only when it is small."""
-    small = small.cache()
+    small = cut_lineage(small)
     if fits_broadcast(small, max_rows):
         return large.join(F.broadcast(small), on, how)
     return large.join(small, on, how)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from railspark.functions import similarity
 from railspark.functions.similarity import Tokens, top_k
 from railspark.operators.joins import broadcast_limit
+from railspark.workspace import cut_lineage
 
 # The scoring code travels to the Python workers inside the task, so
 # executors need no installed copy of this package.
@@ -113,7 +114,7 @@ def match_candidates(
     Ranking is by score descending, then catalogue position ascending.
     """
     spark = names.sparkSession
-    chunks = catalog_chunks(catalog, chunk_size).cache()
+    chunks = cut_lineage(catalog_chunks(catalog, chunk_size))
     n_chunks, last_chunk = chunks.agg(F.count(F.lit(1)), F.max("chunk_id")).first()
     if n_chunks == 0:
         empty = "xml_station_name string, rank int, matched_station string, "

@@ -83,7 +83,7 @@ def compact_feed_corpus(
     return compaction.minimal_rows(plan).unionByName(compaction.minimal_rows(change))
 
 
-# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+# DuckDB statements of the results (over the landed tables as views) --------------------------------------------
 
 _WITH = "WITH" + inputs.SQL_ACCEPTED
 

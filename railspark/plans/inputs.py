@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railspark.operators import matching, movements, stations, status
 from railspark.operators.flatten import messages, snapshot_stops as flatten_snapshot_stops
 from railspark.sources import feeds, tables
+from railspark.workspace import cut_lineage
 
 
 def accepted_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,7 @@ def accepted_mapping(spark: SparkSession, root: str, plan: DataFrame | None = No
 def movements_table(spark: SparkSession, root: str) -> DataFrame:
     """Movements computed lazily (no table written)."""
     plan = accepted_plan(spark, root)
-    mapping = accepted_mapping(spark, root, plan).cache()
+    mapping = cut_lineage(accepted_mapping(spark, root, plan))
     return movements.build_movements(plan, accepted_changes(spark, root), mapping)
 
 
@@ -62,7 +63,7 @@ def enriched_stops(spark: SparkSession, root: str) -> DataFrame:
     return movements.enrich_with_messages(snapshot_stops(spark, root), stop_messages(spark, root))
 
 
-# Reference SQL (DuckDB) shared by the queries' reference statements ---------------------
+# DuckDB statement fragments shared by the queries ---------------------
 
 
 def sql_compact_time(expr: str) -> str:

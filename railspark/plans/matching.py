@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railspark.operators import matching
 from railspark.plans import inputs
 from railspark.sources import sinks, tables
-from railspark.workspace import table_path
+from railspark.workspace import cut_lineage, table_path
 
 
 def effective_overrides(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def name_match_candidates(spark: SparkSession, root: str, k: int = 3) -> DataFra
 
 def match_station_names(spark: SparkSession, root: str, threshold: float = 70.0) -> DataFrame:
     """Replace the accepted name mapping; write names below the threshold as unmatched."""
-    matches = inputs.name_matches(spark, root).cache()
+    matches = cut_lineage(inputs.name_matches(spark, root))
     accepted, unmatched = matching.split_matches(matches, threshold)
     sinks.write_table_replace(unmatched, table_path(spark, "unmatched_station_names"))
     return sinks.write_table_replace(accepted, table_path(spark, "station_name_mapping"))
@@ -49,7 +49,7 @@ def station_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return matching.station_name_variants(inputs.accepted_mapping(spark, root))
 
 
-# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+# DuckDB statements of the results (over the landed tables as views) --------------------------------------------
 
 EFFECTIVE_OVERRIDES_SQL = """
 SELECT xml_station_name, arg_max(matched_station, line_no) AS matched_station

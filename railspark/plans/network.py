@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railspark.operators import network
 from railspark.plans import inputs
 from railspark.sources.feeds import snapshot_range, snapshot_time
+from railspark.workspace import cut_lineage
 
 HUB = "Velmar Hbf"
 
@@ -25,7 +26,7 @@ def shortest_route(
     spark: SparkSession, root: str, source: str = HUB, target: str | None = None
 ) -> DataFrame:
     """Fewest-hop route between two names; the default target is the greatest name."""
-    edges = network.network_edges(inputs.accepted_plan(spark, root)).cache()
+    edges = cut_lineage(network.network_edges(inputs.accepted_plan(spark, root)))
     target = _last_name(edges) if target is None else target
     return network.shortest_route(edges, source, target if target is not None else source)
 
@@ -60,7 +61,7 @@ def station_route(
     folder = plan.where(
         (snapshot_range() == F.lit(snapshot_range_name)) & (snapshot_time() == F.lit(snapshot_time_name))
     )
-    edges = network.network_edges(folder).cache()
+    edges = cut_lineage(network.network_edges(folder))
     target = _last_name(edges) if target is None else target
     return network.shortest_route(edges, source, target if target is not None else source)
 
@@ -80,7 +81,7 @@ def station_centrality_rank(spark: SparkSession, root: str) -> DataFrame:
     return network.pagerank(network.network_edges(inputs.accepted_plan(spark, root)))
 
 
-# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+# DuckDB statements of the results (over the landed tables as views) --------------------------------------------
 
 SQL_EDGES = """
 paths AS (

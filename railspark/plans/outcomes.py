@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railspark.operators import analytics, models, status
 from railspark.plans import inputs
-from railspark.workspace import run_path
+from railspark.workspace import cut_lineage, run_path
 
 
 def latest_stop_status(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def delay_forecast_model(
 ) -> DataFrame:
     """Fit the delay model on stops before ``cutoff``, store it, forecast the rest."""
     path = model_path or run_path(spark, "delay_forecast_model")
-    outcomes = inputs.stop_outcomes(spark, root).cache()
+    outcomes = cut_lineage(inputs.stop_outcomes(spark, root))
     return models.forecast_delays(outcomes, path, cutoff)
 
 
@@ -97,11 +97,11 @@ def cancellation_risk_model(
 ) -> DataFrame:
     """Fit the cancellation model on stops before ``cutoff``, store it, score the rest."""
     path = model_path or run_path(spark, "cancellation_risk_model")
-    outcomes = inputs.stop_outcomes(spark, root).cache()
+    outcomes = cut_lineage(inputs.stop_outcomes(spark, root))
     return models.cancellation_risk(outcomes, path, cutoff)
 
 
-# Reference SQL (DuckDB over the landed tables) for the exactly specified queries ------------
+# DuckDB statements of the results (over the landed tables as views) for the exactly specified queries ------------
 
 _WITH = "WITH" + inputs.SQL_OUTCOMES
 

@@ -40,7 +40,7 @@ def report_peak_departures(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_report_parquet(report, table_path(spark, "report_peak_departures"))
 
 
-# Reference SQL (DuckDB over the landed tables), default parameters -------------------------
+# DuckDB statements of the results (over the landed tables as views), default parameters -------------------------
 
 _WITH_ENRICHED = "WITH" + inputs.SQL_ACCEPTED + "," + ingest.SQL_SNAPSHOT_STOPS
 

@@ -26,7 +26,7 @@ def unlocatable_stations(spark: SparkSession, root: str) -> DataFrame:
     return stations.unlocatable_stations(tables.station_catalog(spark, root))
 
 
-# Reference SQL (DuckDB over the landed tables), default parameters -------------------------
+# DuckDB statements of the results (over the landed tables as views), default parameters -------------------------
 
 SQL_STATIONS = """
 stations AS (

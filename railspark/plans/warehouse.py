@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railspark.operators import quality, warehouse
 from railspark.plans import inputs
 from railspark.sources import tables
+from railspark.workspace import cut_lineage
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +58,7 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys present on one side of each fact-to-dimension link but not the other."""
     plan = inputs.accepted_plan(spark, root)
-    fact = fact_stops(spark, root).cache()
+    fact = cut_lineage(fact_stops(spark, root))
     return (
         quality.check_foreign_keys(fact, "station", dim_station(spark, root), "number", "station")
         .unionByName(quality.check_foreign_keys(fact, "date", warehouse.dim_date(plan), "date_id", "date"))
@@ -65,7 +66,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB over the landed tables) --------------------------------------------
+# DuckDB statements of the results (over the landed tables as views) --------------------------------------------
 
 _PLANNED_TIMES = "WITH" + inputs.SQL_ACCEPTED + f""",
 t AS (SELECT {inputs.sql_compact_time("nullif(s.ar[1].pt, '')")} AS t FROM plan_ok

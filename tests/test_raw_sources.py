@@ -141,3 +141,12 @@ def test_documents_round_trip(spark, small, tmp_path):
     want = sorted(str(r.s) for r in plan.where("s IS NOT NULL").select("s").collect())
     got = sorted(str(r.s) for r in back.select("s").collect())
     assert got == want
+
+
+def test_query_over_a_view(spark, small):
+    from railspark.sources import sinks, tables
+
+    overrides = tables.name_overrides(spark, small)
+    overrides.createOrReplaceTempView("overrides_view")
+    got = sinks.read_table_query(spark, "SELECT count(*) AS n FROM overrides_view").first().n
+    assert got == overrides.count()
