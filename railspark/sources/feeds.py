@@ -59,3 +59,12 @@ def rejected_files(rows: DataFrame, feed: str) -> DataFrame:
     return per_file.where(F.col("bad_records") > 0).select(
         F.lit(feed).alias("feed"), "file_path", "bad_records", "total_rows"
     )
+
+
+def skip_bad_files(rows: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Split feed rows into accepted rows and the list of rejected files.
+
+    Empty files contribute no rows at all; a malformed file is dropped whole
+    and reported with its counts.
+    """
+    return accepted(rows), rejected_files(rows, feed)

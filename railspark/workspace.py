@@ -36,7 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the session's shared folder."""
     root = checkpoint_root(spark)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the server applies spark.checkpoint.dir itself
+        return root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

@@ -22,9 +22,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -33,21 +31,32 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, int) and not isinstance(v, bool):
-        return v
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.3f}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalised(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
+    """Empty when both row lists hold the same rows (floats equal within 1e-9)."""
     a, b = normalised(spark_rows), normalised(duck_rows)
-    if a == b:
+    if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return ""
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
+    only_a = [r for r in a if not any(_same(r, q) for q in b)][:limit]
+    only_b = [r for r in b if not any(_same(r, q) for q in a)][:limit]
     return f"spark {len(a)} rows, duckdb {len(b)} rows\nonly spark: {only_a}\nonly duckdb: {only_b}"
