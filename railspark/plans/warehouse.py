@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark.operators import quality, warehouse
-from railspark.plans import inputs
+from railspark.plans import inputs, movements, stations
 from railspark.sources import tables
 from railspark.workspace import cut_lineage
 
@@ -82,3 +82,13 @@ DIM_TIME_SQL = _PLANNED_TIMES + """
 SELECT DISTINCT strftime(t, '%H%M') AS time_id, hour(t)::INT AS hour, minute(t)::INT AS minute,
        hour(t) IN (7, 8, 17, 18) AS is_peak
 FROM t WHERE t IS NOT NULL"""
+
+FACT_STOPS_GIVEN_MAPPING_SQL = "WITH" + inputs.SQL_ACCEPTED + "," + movements.SQL_MOVEMENTS + "," + stations.SQL_STATIONS + f""",
+timed AS (
+  SELECT station_name, stop_id,
+         {inputs.sql_compact_time("coalesce(departure_time_planned, arrival_time_planned)")} AS t
+  FROM movements)
+SELECT DISTINCT st.station_number AS station, timed.stop_id AS trains,
+       strftime(t, '%y%m%d') AS date, strftime(t, '%H%M') AS time
+FROM timed JOIN stations st ON timed.station_name = st.station_name
+WHERE t IS NOT NULL AND timed.stop_id IS NOT NULL AND st.station_number IS NOT NULL"""

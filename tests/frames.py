@@ -10,10 +10,13 @@ import duckdb
 TABLES = ("plan_stops", "change_stops", "station_catalog", "name_overrides")
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, extra: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with the landed tables (and any ``extra`` pandas frames) as views."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for name, frame in (extra or {}).items():
+        con.register(name, frame)
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 

@@ -104,3 +104,37 @@ def test_overrides_win_and_threshold_splits(spark):
     accepted, unmatched = matching.split_matches(matching.match_with_overrides(names, catalog, overrides))
     assert {r.xml_station_name for r in unmatched.collect()} == {"ALPHA"}
     assert accepted.count() == 4
+
+
+def test_matching_queries_against_brute_force_on_tables(spark, data_root):
+    from railspark.plans import inputs
+    from railspark.plans import matching as jobs
+    from railspark.sources import tables
+
+    root = f"{data_root}/sf0.01"
+    catalog = [(r.catalog_pos, r.name) for r in tables.station_catalog(spark, root).collect()]
+    names = [r.xml_station_name for r in matching.feed_names(inputs.accepted_plan(spark, root)).collect()]
+    expected = _brute_top(names, sorted(catalog), 3)
+    best = {r.xml_station_name: (r.matched_station, r.similarity_score) for r in jobs.best_catalog_match(spark, root).collect()}
+    assert best.keys() == set(names)
+    for n in names:
+        assert best[n][0] == expected[n][0][0] and abs(best[n][1] - expected[n][0][2]) < 1e-9
+    cands = {}
+    for r in jobs.name_match_candidates(spark, root).collect():
+        cands.setdefault(r.xml_station_name, {})[r.rank] = (r.matched_station, r.catalog_pos)
+    for n in names:
+        assert [cands[n][k] for k in sorted(cands[n])] == [(c, p) for c, p, _ in expected[n]]
+    overrides = {}
+    for r in sorted(tables.name_overrides(spark, root).collect(), key=lambda r: r.line_no):
+        overrides[r.xml_station_name] = r.matched_station
+    want = {}
+    for n in names:
+        if n in overrides:
+            want[n] = (overrides[n], 100.0, "manual")
+        elif expected[n][0][2] >= 70:
+            want[n] = (expected[n][0][0], expected[n][0][2], "auto")
+    got = {r.xml_station_name: (r.matched_station, r.similarity_score, r.match_type)
+           for r in jobs.match_station_names(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for n in want:
+        assert got[n][0] == want[n][0] and got[n][2] == want[n][2] and abs(got[n][1] - want[n][1]) < 1e-9
