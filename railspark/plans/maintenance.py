@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark import schemas
+from railspark.functions.times import compact_time, stop_id_time_text
 from railspark.operators import flatten, status
 from railspark.operators.joins import join_checked
 from railspark.sources import feeds, tables
 from railspark.sources.sinks import SNAPSHOT_PARTITIONS
-from railspark.sources.tablelog import VersionedTable, append, overwrite_partitions, read_if_exists
-from railspark.workspace import run_path
+from railspark.sources.tablelog import append, overwrite_partitions, read_if_exists
+from railspark.workspace import cut_lineage, run_path
 
 LEDGER_SCHEMA = "snapshot_range string, snapshot_time string"
 
@@ -76,7 +77,21 @@ def _folders_of_range(raw: DataFrame, pick) -> DataFrame:
     return folders.join(F.broadcast(chosen), "snapshot_range", "left_semi")
 
 
-STATUS_TABLE_SCHEMA = schemas.STOP_STATUS + ", file_path string"
+STATUS_TABLE_SCHEMA = schemas.STOP_STATUS + ", file_path string, trip_day string"
+UNKNOWN_DAY = "unknown"
+
+
+def trip_day(stop_id: Column) -> Column:
+    """The stop's trip-start day (``yyMMdd`` from its id), or ``unknown``.
+
+    A snapshot folder's change records concern trips of a few days, so
+    partitioning the status table by this day lets a merge rewrite only the
+    days it touches.
+    """
+    text = stop_id_time_text(stop_id)
+    return F.coalesce(
+        F.when(compact_time(text).isNotNull(), F.substring(text, 1, 6)), F.lit(UNKNOWN_DAY)
+    )
 
 
 def merge_stop_status(
@@ -89,7 +104,11 @@ def merge_stop_status(
     A stored row is replaced only by a row that wins under the latest-status
     ordering, new stops are inserted and nothing is deleted, so merging a
     folder twice, or folders in any order, gives the same table.  The table
-    keeps each row's file path as a hidden tie-breaker.
+    keeps each row's file path as a hidden tie-breaker and is partitioned by
+    trip-start day: a merge reads and rewrites only the days present in the
+    merged rows.  The merged days are checkpointed before they replace the
+    stored ones, and a merge stopped half-way is completed by running it
+    again, because the merge is idempotent.
     """
     spark = change_raw.sparkSession
     rows = status.status_rows(feeds.accepted(change_raw))
@@ -101,15 +120,18 @@ def merge_stop_status(
             SNAPSHOT_PARTITIONS,
             "left_semi",
         ).drop("snapshot_range")
-    table = VersionedTable(spark, table_root, STATUS_TABLE_SCHEMA)
-    current = table.read()
+    rows = rows.withColumn("trip_day", trip_day(F.col("stop_id")))
+    current = read_if_exists(spark, table_root, STATUS_TABLE_SCHEMA)
+    days = cut_lineage(rows.select("trip_day").distinct())
+    touched = join_checked(current, days, "trip_day", "left_semi")
     merged = status.greatest_per_key(
-        current.unionByName(rows.select(*current.columns)),
+        touched.unionByName(rows.select(*current.columns)),
         "stop_id",
         status.STATUS_ORDER,
-        status.STATUS_COLUMNS[1:] + ["file_path"],
+        status.STATUS_COLUMNS[1:] + ["file_path", "trip_day"],
     )
-    return table.commit(merged).select(*status.STATUS_COLUMNS)
+    overwrite_partitions(cut_lineage(merged), table_root, ["trip_day"])
+    return read_if_exists(spark, table_root, STATUS_TABLE_SCHEMA).select(*status.STATUS_COLUMNS)
 
 
 def upsert_stop_status(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:

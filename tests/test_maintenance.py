@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from frames import normalised
 from railspark.operators import flatten, status
 from railspark.plans import maintenance
@@ -44,7 +42,7 @@ def test_status_merge_any_order_and_idempotent(spark, small, workdir):
     table = f"{workdir}/status"
     for group in (late_first[:5], late_first[5:40], late_first[:10]):
         maintenance.merge_stop_status(raw, table, group)
-    final = maintenance.merge_stop_status(raw, table, folders[40:] + folders[:45])
-    assert normalised(final.collect()) == expected
+    final = maintenance.merge_stop_status(raw, table, folders[40:] + folders[:45]).collect()
+    assert normalised(final) == expected
+    assert all(r.stop_id is not None for r in final)
     assert normalised(maintenance.merge_stop_status(raw, table, folders[:7]).collect()) == expected
-    assert final.where(F.col("stop_id").isNull()).count() == 0
