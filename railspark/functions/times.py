@@ -104,3 +104,17 @@ def compact_day(col: Column | str) -> Column:
 def compact_hour(col: Column | str) -> Column:
     """Characters 7-8 of a compact time as an integer; NULL when not a number."""
     return F.substring(_c(col), 7, 2).try_cast("int")
+
+
+UNKNOWN_DAY = "unknown"
+
+
+def trip_day(stop_id: Column | str) -> Column:
+    """The stop's trip-start day (``yyMMdd`` from its id), or ``unknown``.
+
+    A snapshot's change records concern trips of a few days, so tables keyed
+    by stop id are partitioned by this day and a merge rewrites only the days
+    it touches.
+    """
+    text = stop_id_time_text(stop_id)
+    return F.coalesce(F.when(compact_time(text).isNotNull(), F.substring(text, 1, 6)), F.lit(UNKNOWN_DAY))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark import schemas
-from railspark.functions.times import compact_time, stop_id_time_text
+from railspark.functions.times import trip_day
 from railspark.operators import flatten, status
 from railspark.operators.joins import join_checked
 from railspark.sources import feeds, tables
@@ -78,22 +78,6 @@ def _folders_of_range(raw: DataFrame, pick) -> DataFrame:
 
 
 STATUS_TABLE_SCHEMA = schemas.STOP_STATUS + ", file_path string, trip_day string"
-UNKNOWN_DAY = "unknown"
-
-
-def trip_day(stop_id: Column) -> Column:
-    """The stop's trip-start day (``yyMMdd`` from its id), or ``unknown``.
-
-    A snapshot folder's change records concern trips of a few days, so
-    partitioning the status table by this day lets a merge rewrite only the
-    days it touches.
-    """
-    text = stop_id_time_text(stop_id)
-    return F.coalesce(
-        F.when(compact_time(text).isNotNull(), F.substring(text, 1, 6)), F.lit(UNKNOWN_DAY)
-    )
-
-
 def merge_stop_status(
     change_raw: DataFrame,
     table_root: str,
