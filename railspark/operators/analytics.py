@@ -3,7 +3,7 @@
 Input is the table built by :func:`railspark.operators.status.stop_outcomes`
 (one row per planned stop).  Aggregations run with map-side partial
 aggregation; window functions are partitioned by keys whose groups stay
-bounded as the data grows (a trip, or a station and line within one day).
+bounded as the data grows (a trip, or a station and line within one hour).
 """
 
 from __future__ import annotations
@@ -222,26 +222,34 @@ def trip_delay_progression(outcomes: DataFrame) -> DataFrame:
 def departure_headways(outcomes: DataFrame) -> DataFrame:
     """Minutes since the previous planned departure of the same line at the same station.
 
-    The window runs per station, line and day, so a busy hub line is split
-    into daily groups; the first departure of a day takes its predecessor from
-    a small per-day table of last departures.
+    The window runs per station, line and hour of departure, so even a very
+    busy line at a hub is split into many small groups; the first departure
+    of an hour takes its predecessor from a small per-hour table of last
+    departures (equal times always share an hour, so the order by time, then
+    stop id, is kept exactly).
     """
     rows = outcomes.where(
         F.col("station").isNotNull()
         & F.col("line").isNotNull()
         & F.col("planned_departure").isNotNull()
-    ).select("stop_id", "station", "line", "planned_departure", F.to_date("planned_departure").alias("d"))
-    within_day = Window.partitionBy("station", "line", "d").orderBy("planned_departure", "stop_id")
-    with_prev = rows.withColumn("prev", F.lag("planned_departure").over(within_day))
-    last_per_day = rows.groupBy("station", "line", "d").agg(F.max("planned_departure").alias("last"))
-    prev_day = last_per_day.select(
+    ).select(
+        "stop_id",
+        "station",
+        "line",
+        "planned_departure",
+        F.date_trunc("hour", "planned_departure").alias("bucket"),
+    )
+    within = Window.partitionBy("station", "line", "bucket").orderBy("planned_departure", "stop_id")
+    with_prev = rows.withColumn("prev", F.lag("planned_departure").over(within))
+    last_per_bucket = rows.groupBy("station", "line", "bucket").agg(F.max("planned_departure").alias("last"))
+    prev_bucket = last_per_bucket.select(
         "station",
         "line",
-        "d",
-        F.lag("last").over(Window.partitionBy("station", "line").orderBy("d")).alias("prev_day_last"),
+        "bucket",
+        F.lag("last").over(Window.partitionBy("station", "line").orderBy("bucket")).alias("prev_bucket_last"),
     )
-    joined = with_prev.join(prev_day, ["station", "line", "d"], "left")
-    prev = F.coalesce("prev", "prev_day_last")
+    joined = with_prev.join(prev_bucket, ["station", "line", "bucket"], "left")
+    prev = F.coalesce("prev", "prev_bucket_last")
     return joined.select(
         "stop_id",
         "station",
