@@ -45,8 +45,12 @@ STEPLESS_VALUES = ("yes", "partial", "no")
 
 
 def _time_seconds(col: Column) -> Column:
-    """``H:mm`` or ``HH:mm[:ss]`` text as seconds of the day; NULL when unreadable."""
-    ok = col.rlike(r"^[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$")
+    """``H:mm`` or ``HH:mm[:ss]`` text as seconds of the day, as a SQL ``TIME`` reads it.
+
+    Hours 0-23 with minutes and seconds 0-59, or exactly 24:00; anything else
+    is NULL, so its order rule passes.
+    """
+    ok = col.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$") | col.rlike(r"^24:00(:00)?$")
     parts = F.split(col, ":")
     secs = (
         F.element_at(parts, 1).cast("int") * 3600

@@ -1,4 +1,4 @@
-"""Movement-based queries against DuckDB statements, given the accepted name mapping."""
+"""Movement-based queries and key checks against DuckDB statements, given the accepted name mapping."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ CASES = {
     "cancellations_per_hour": (movements.cancellations_per_hour, movements.CANCELLATIONS_PER_HOUR_GIVEN_MAPPING_SQL),
     "station_avg_delay": (movements.station_avg_delay, movements.STATION_AVG_DELAY_GIVEN_MAPPING_SQL),
     "fact_stops": (warehouse.fact_stops, warehouse.FACT_STOPS_GIVEN_MAPPING_SQL),
+    "check_primary_keys": (warehouse.check_primary_keys, warehouse.CHECK_PRIMARY_KEYS_GIVEN_MAPPING_SQL),
+    "check_foreign_keys": (warehouse.check_foreign_keys, warehouse.CHECK_FOREIGN_KEYS_GIVEN_MAPPING_SQL),
 }
 
 
