@@ -83,13 +83,23 @@ def messages(change_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``dp`` are not emitted.  ``keep`` names input columns to carry along.
     """
     m = F.col("m")
+    # Projecting the message list before exploding it keeps nested-field
+    # pruning intact: only s.id and s.m are read from the scan.
+    lists = change_rows.select(
+        "station",
+        F.col("s.id").alias("stop_id"),
+        F.col("s.m").alias("_messages"),
+        snapshot_range().alias("snapshot_range"),
+        snapshot_time().alias("snapshot_time"),
+        *keep,
+    )
     return (
-        change_rows.select(
+        lists.select(
             "station",
-            F.col("s.id").alias("stop_id"),
-            F.explode(F.col("s.m")).alias("m"),
-            snapshot_range().alias("snapshot_range"),
-            snapshot_time().alias("snapshot_time"),
+            "stop_id",
+            F.explode("_messages").alias("m"),
+            "snapshot_range",
+            "snapshot_time",
             *keep,
         )
         .select(
@@ -109,16 +119,21 @@ def messages(change_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def all_messages(change_rows: DataFrame) -> DataFrame:
     """Messages of ``s.m`` and of the first ``ar`` and ``dp`` element, with their list."""
+    projected = change_rows.select(
+        "file_path",
+        "station",
+        F.col("s.id").alias("stop_id"),
+        F.col("s.m").alias("stop_m"),
+        first("s.ar").getField("m").alias("arrival_m"),
+        first("s.dp").getField("m").alias("departure_m"),
+    )
     lists = F.array(
-        F.struct(F.lit("stop").alias("list"), F.col("s.m").alias("items")),
-        F.struct(F.lit("arrival").alias("list"), first("s.ar").getField("m").alias("items")),
-        F.struct(F.lit("departure").alias("list"), first("s.dp").getField("m").alias("items")),
+        F.struct(F.lit("stop").alias("list"), F.col("stop_m").alias("items")),
+        F.struct(F.lit("arrival").alias("list"), F.col("arrival_m").alias("items")),
+        F.struct(F.lit("departure").alias("list"), F.col("departure_m").alias("items")),
     )
     return (
-        change_rows.select(
-            "file_path", "station", F.col("s.id").alias("stop_id"),
-            F.explode(lists).alias("l"),
-        )
+        projected.select("file_path", "station", "stop_id", F.explode(lists).alias("l"))
         .select("file_path", "station", "stop_id", "l.list", F.explode("l.items").alias("m"))
     )
 
@@ -154,11 +169,8 @@ def changes(change_rows: DataFrame) -> DataFrame:
 
 def valid_planned_times(plan_rows: DataFrame) -> DataFrame:
     """Every valid planned arrival and departure time (``pt``) as timestamps."""
-    return plan_rows.select(
-        F.explode(
-            F.array(
-                compact_time(attr(first("s.ar"), "pt")),
-                compact_time(attr(first("s.dp"), "pt")),
-            )
-        ).alias("t")
-    ).where(F.col("t").isNotNull())
+    times = plan_rows.select(
+        compact_time(attr(first("s.ar"), "pt")).alias("a"),
+        compact_time(attr(first("s.dp"), "pt")).alias("d"),
+    )
+    return times.select(F.explode(F.array("a", "d")).alias("t")).where(F.col("t").isNotNull())

@@ -40,8 +40,10 @@ def network_edges(plan_rows: DataFrame) -> DataFrame:
     row's own station is not linked to its paths, a one-name path adds
     nothing, and self-loops are kept.
     """
-    paths = F.array(first("s.ar").getField("ppth"), first("s.dp").getField("ppth"))
-    return edges_of_paths(plan_rows.select(F.explode(paths).alias("path")))
+    paths = plan_rows.select(
+        first("s.ar").getField("ppth").alias("a"), first("s.dp").getField("ppth").alias("d")
+    )
+    return edges_of_paths(paths.select(F.explode(F.array("a", "d")).alias("path")))
 
 
 def network_edges_of_details(stop_details: DataFrame) -> DataFrame:
