@@ -131,6 +131,7 @@ def write_feed_documents(rows: DataFrame, out: str) -> None:
 
     Documents are grouped by file path (one fetched file is one document)
     and written partitioned by snapshot folder, many documents per file.
+    ``out`` must not exist yet; nothing already there is replaced.
     """
     s_type = _xml_type(rows.schema["s"].dataType)
     docs = (
@@ -146,7 +147,7 @@ def write_feed_documents(rows: DataFrame, out: str) -> None:
         .drop("file_path")
     )
     (
-        docs.write.mode("overwrite")
+        docs.write.mode("errorifexists")
         .format("xml")
         .option("rowTag", "timetable")
         .option("attributePrefix", ATTRIBUTE_PREFIX)
