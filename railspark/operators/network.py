@@ -153,8 +153,11 @@ def shortest_route(edges: DataFrame, source: str, target: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each station with the smallest name in its component and the component size.
 
-    Min-label propagation: each round every station takes the smallest label
-    among itself and its neighbours; the loop ends when no label changes.
+    Min-label propagation with pointer jumping: each round every station
+    takes the smallest label among itself and its neighbours, then the label
+    of that label.  Jumping lets labels travel along chains of stations that
+    already agree, so the number of rounds grows with the logarithm of the
+    diameter instead of the diameter.  The loop ends when no label changes.
     """
     net = _Side.of(edges.select("src", "dst"))
     labels = (
@@ -173,12 +176,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("station")
             .agg(F.min("offer").alias("offer"))
         )
-        updated = labels.join(offered, "station", "left").select(
+        hooked = labels.join(offered, "station", "left").select(
             "station",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed"),
+            "component",
+            F.least("component", F.coalesce("offer", "component")).alias("hooked"),
+        )
+        pointers = labels.select(F.col("station").alias("hooked"), F.col("component").alias("jump"))
+        updated = hooked.join(pointers, "hooked", "left").select(
+            "station",
+            F.least("hooked", F.coalesce("jump", "hooked")).alias("new_component"),
+            "component",
+        )
+        updated = _materialise(
+            updated.select(
+                "station",
+                F.col("new_component").alias("component"),
+                (F.col("new_component") < F.col("component")).alias("changed"),
+            ),
+            step,
         )
-        updated = _materialise(updated, step)
         changed = updated.agg(F.count_if("changed")).first()[0]
         labels = updated.select("station", "component")
         if changed == 0:
