@@ -150,3 +150,22 @@ def test_query_over_a_view(spark, small):
     overrides.createOrReplaceTempView("overrides_view")
     got = sinks.read_table_query(spark, "SELECT count(*) AS n FROM overrides_view").first().n
     assert got == overrides.count()
+
+
+def test_compaction_profiles(spark, corpus, tmp_path):
+    from pathlib import Path
+
+    from railspark.operators import compaction
+
+    plan = feeds.accepted(xml_feed.read_plan_xml(spark, os.path.join(corpus, "plan")))
+    change = feeds.accepted(xml_feed.read_change_xml(spark, os.path.join(corpus, "change")))
+    texts = {}
+    for profile in ("minimal", "analytic"):
+        out = tmp_path / profile
+        for rows in (plan, change):
+            compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), str(out))
+        texts[profile] = "".join(p.read_text() for p in Path(out).rglob("*.xml"))
+        assert (Path(out) / "feed=plan").is_dir() and (Path(out) / "feed=change").is_dir()
+    assert "<tl" not in texts["minimal"] and "<m>" not in texts["minimal"] and "ppth" not in texts["minimal"]
+    assert "2509020806" in texts["minimal"] and 'clt=""' in texts["minimal"]
+    assert "<tl" in texts["analytic"] and "W|X|Z" in texts["analytic"] and "m1" in texts["analytic"]
