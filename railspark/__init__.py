@@ -9,7 +9,10 @@ streaming versions of the main loaders.
 
 Every operator is a plain function from DataFrames to DataFrames.  Operators
 never create a session and never collect a table to the driver; paths are
-arguments.
+arguments.  Jobs in :mod:`railspark.plans` and :mod:`railspark.streaming`
+take ``(spark, root)`` and compose readers, operators and sinks.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
+
+__all__ = ["functions", "operators", "plans", "schemas", "sources", "streaming", "workspace"]
