@@ -64,6 +64,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(words: DataFrame, most: int) -> DataFrame:
+    """The words above a count that at most ``most`` words reach.
+
+    The count is found on a logarithmic histogram, so that neither a sort of
+    all words nor more than ``most`` of them are needed.
+    """
+    step = F.floor(F.log2("n") * 64)
+    histogram = words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    least, held = None, 0
+    for row in histogram:
+        held += row["count"]
+        if held > most:
+            break
+        least = row["step"]
+    return words.where(F.lit(False) if least is None else step >= least)
+
+
 @dataclass
 class Vocabulary:
     """Frequent words with their token ids and counts, and the totals of all words."""
@@ -78,7 +95,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, words: DataFrame, ends: int) -> Vocabulary:
-        frequent = words.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
+        frequent = sorted(frequent_words(words, HELD_WORDS).collect(), key=lambda r: (-r.n, r.word))
         listed = [bytes(r.word) for r in frequent]
         ids = np.array([i + 1 if i + 1 < FIRST_CLASS else word_class(w) for i, w in enumerate(listed)], np.int32)
         counts = np.array([r.n for r in frequent], np.int64)
