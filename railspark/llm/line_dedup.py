@@ -188,43 +188,43 @@ def _rewritten(batch: pa.RecordBatch, lines: list[list[bytes]], gone) -> pa.Reco
 
 
 def _drop_by_join(docs: DataFrame, repeated: DataFrame, keep_first: bool, schema: StructType) -> DataFrame:
-    """The same for more repeated keys than fit a broadcast: join them to the lines, then the lines to their documents."""
-    docs = docs.withColumn("_row", F.monotonically_increasing_id())
+    """The same for more repeated keys than fit a broadcast: join them to the lines, then the lines to their documents.
+
+    A document is known by its doc_id and text; rows that repeat both lose the same lines.
+    """
+    own = {"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "_text": F.xxhash64(F.coalesce("text", F.lit("")))}
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             lines = [t.split(b"\n") for t in texts(batch)]
             sizes = [len(x) for x in lines]
-            keys = _hashes([line_key(x) for own in lines for x in own])
+            keys = _hashes([line_key(x) for part in lines for x in part])
             columns = [np.repeat(batch.column(i).to_numpy(zero_copy_only=False), sizes) for i in (0, 1)]
-            yield pa.record_batch(
-                [*columns, np.concatenate([np.arange(n) for n in sizes]), keys[:, 0], keys[:, 1]],
-                ["_row", "doc_id", "line", "low", "high"],
-            )
+            places = np.concatenate([np.arange(n) for n in sizes])
+            yield pa.record_batch([*columns, places, keys[:, 0], keys[:, 1]], ["_doc", "_text", "line", "low", "high"])
 
-    lines = docs.select("_row", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), "text").mapInArrow(
-        numbered, "_row long, doc_id long, line long, low long, high long"
-    )
-    hits = lines.join(repeated, ["low", "high"]).groupBy("_row", "low", "high", "doc_id", "first_doc").agg(
-        F.sort_array(F.collect_list("line")).alias("lines")
+    lines = docs.withColumns(own).select("_doc", "_text", "text").mapInArrow(numbered, "_doc long, _text long, line long, low long, high long")
+    hits = lines.join(repeated, ["low", "high"]).groupBy("_doc", "_text", "low", "high", "first_doc").agg(
+        F.sort_array(F.collect_set("line")).alias("lines")
     )
     if keep_first:
-        hits = hits.withColumn("lines", F.when(F.col("doc_id") == F.col("first_doc"), F.expr("slice(lines, 2, size(lines))")).otherwise(F.col("lines")))
-    gone = hits.groupBy("_row").agg(F.flatten(F.collect_list("lines")).alias("_gone"))
+        later = F.expr("slice(lines, 2, size(lines))")
+        hits = hits.withColumn("lines", F.when(F.col("_doc") == F.col("first_doc"), later).otherwise(F.col("lines")))
+    gone = hits.groupBy("_doc", "_text").agg(F.flatten(F.collect_list("lines")).alias("_gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             gone_lines = batch.column(batch.schema.get_field_index("_gone")).to_pylist()
-            names = [n for n in batch.schema.names if n not in ("_row", "_gone")]
 
-            def drop(i: int, own: list[bytes]) -> np.ndarray:
-                mask = np.zeros(len(own), bool)
+            def drop(i: int, part: list[bytes]) -> np.ndarray:
+                mask = np.zeros(len(part), bool)
                 mask[gone_lines[i] or []] = True
                 return mask
 
-            yield _rewritten(batch.select(names), [t.split(b"\n") for t in texts(batch)], drop)
+            columns = [n for n in batch.schema.names if n != "_gone"]
+            yield _rewritten(batch.select(columns), [t.split(b"\n") for t in texts(batch)], drop)
 
-    return docs.join(gone, "_row", "left").mapInArrow(cut, schema)
+    return docs.withColumns(own).join(gone, ["_doc", "_text"], "left").drop("_doc", "_text").mapInArrow(cut, schema)
 
 
 def kept_line_digests(docs: DataFrame, min_docs: int = 10) -> DataFrame:

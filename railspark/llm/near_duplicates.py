@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.llm.common import components, slices, texts
+from railspark.operators.joins import join_checked
 from railspark.workspace import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -32,10 +33,11 @@ SLOTS = BANDS * ROWS
 #: Estimates at 130 slots err by 0.035 at 0.8: below the first a pair is not similar, from the second on it is.
 POSSIBLE, SURE = 0.69, 0.93
 
-#: Nodes compared at once.  Larger groups are cut into blocks that share their most connected nodes.
-BLOCK, HUBS = 1024, 16
+#: Nodes of a group in one piece.  Larger groups are cut into pieces, and every two of them are compared.
+BLOCK = 1024
 
-#: Uncertain partners outside a node's own cluster that are verified, by falling estimate.
+#: Uncertain partners outside its own cluster that a node is verified with at once, by falling estimate.
+#: Groups with more of them are settled in one task each.
 PARTNERS = 3
 
 
@@ -116,16 +118,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _likely_pairs(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs to verify in one block of nodes.
+def _likely_pairs(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Positions of the pairs to verify in one block of nodes, and whether more are possible.
 
     Surely similar nodes form clusters, each joined by the edges of a search
-    tree; beyond its cluster a node gets its PARTNERS closest possible ones.
+    tree; beyond its cluster a node gets its closest possible PARTNERS.
     """
     size = len(sketches)
     if size == 2:
         near = int((sketches[0] == sketches[1]).mean() >= POSSIBLE)
-        return np.zeros(near, int), np.ones(near, int)
+        return np.zeros(near, int), np.ones(near, int), False
     alike = np.array([(sketches == s).mean(axis=1, dtype=np.float32) for s in sketches])
     cluster, left, right = np.full(size, -1), [], []
     for start in range(size):
@@ -142,29 +144,36 @@ def _likely_pairs(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     alike[cluster[:, None] == cluster] = 0
     best = np.argsort(-alike, axis=1, kind="stable")[:, :PARTNERS]
     rows, columns = np.nonzero(np.take_along_axis(alike, best, 1) >= POSSIBLE)
-    return np.r_[left, rows].astype(int), np.r_[right, best[rows, columns]].astype(int)
+    more = bool(((alike >= POSSIBLE).sum(axis=1) > PARTNERS).any())
+    return np.r_[left, rows].astype(int), np.r_[right, best[rows, columns]].astype(int), more
+
+
+MEETING = ["key", "low", "high"]
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs to verify from rows sorted by (key, block); a block may go on in the next batch."""
+    """Pairs to verify from rows sorted by MEETING, and a row without a pair for each block with more of them."""
 
     def pairs(keys: np.ndarray, nodes: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        found = [np.empty((2, 0), np.int64)]
+        found, unfinished = [np.empty((2, 0), np.int64)], []
         for start, stop in zip(np.r_[0, cuts], np.r_[cuts, len(keys)]):
             if stop - start > 1:
-                a, b = _likely_pairs(sketches[start:stop])
+                a, b, more = _likely_pairs(sketches[start:stop])
                 found.append(np.stack([nodes[start + a], nodes[start + b]]))
-        ends = np.hstack(found)
-        return pa.record_batch([pa.array(ends.min(axis=0)), pa.array(ends.max(axis=0))], ["a", "b"])
+                unfinished += [keys[start].tolist()] * more
+        ends, none = np.hstack(found), [None] * len(unfinished)
+        columns = [ends.min(axis=0).tolist() + none, ends.max(axis=0).tolist() + none]
+        columns += [[None] * ends.shape[1] + list(x) for x in (zip(*unfinished) if unfinished else [()] * 3)]
+        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["a", "b", *MEETING])
 
-    held = np.empty((0, 2), np.int64), np.empty(0, np.int64), np.empty((0, SLOTS), np.uint8)
+    held = np.empty((0, 3), np.int64), np.empty(0, np.int64), np.empty((0, SLOTS), np.uint8)
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch.column(i).to_numpy() for i in (0, 1)], axis=1)
-        sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SLOTS)
-        rows = [np.concatenate(x) for x in zip(held, (keys, batch.column(2).to_numpy(), sketches))]
+        *keys, nodes = (batch.column(i).to_numpy() for i in range(4))
+        sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, SLOTS)
+        rows = [np.concatenate(x) for x in zip(held, (np.stack(keys, axis=1), nodes, sketches))]
         last = np.flatnonzero((rows[0] == rows[0][-1]).all(axis=1))[0]
         held = tuple(x[last:] for x in rows)
         if last:
@@ -173,49 +182,72 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pairs(*held)
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs of nodes that share a band and whose sketches allow the similarity."""
+def _settle_block(least: float):
+    """Links between the components of one block: every possible pair is verified until both ends are connected."""
+
+    def run(block: pa.Table) -> pa.Table:
+        nodes, component = block.column("node").to_pylist(), block.column("component").to_numpy().copy()
+        sketches = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
+        contents, bags, links = block.column("text").cast(pa.binary()), {}, []
+        alike = np.array([(sketches == s).mean(axis=1, dtype=np.float32) for s in sketches])
+        alike[component[:, None] == component] = 0
+        a, b = np.nonzero(np.triu(alike, 1) >= POSSIBLE)
+        for i in np.argsort(-alike[a, b], kind="stable"):
+            pair = a[i], b[i]
+            if component[pair[0]] != component[pair[1]]:
+                for x in pair:
+                    if x not in bags:
+                        bags[x] = shingles(contents[int(x)].as_py())
+                if similarity(*(bags[x] for x in pair)) >= least:
+                    component[component == component[pair[1]]] = component[pair[0]]
+                    links.append([nodes[x] for x in pair])
+        return pa.table([pa.array(x, pa.int64()) for x in (zip(*links) if links else [(), ()])], ["a", "b"])
+
+    return run
+
+
+def meetings(signed: DataFrame) -> DataFrame:
+    """Nodes that share a band, by the group (or two pieces of a large one) in which they are compared."""
     bands = signed.select("node", F.explode("keys").alias("key"))
     sizes = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = cut_lineage(bands.join(sizes, "key"))
-    blocks = F.ceil(F.col("members") / BLOCK)
-    placed = members.withColumn("block", F.pmod(F.xxhash64("node", "key"), blocks))
-    # In large groups the nodes that share most bands with others go to every block.
-    large = members.where(F.col("members") > BLOCK)
-    ties = members.groupBy("node").agg(F.sum("members").alias("ties"))
-    hubs = (
-        large.join(ties, "node")
-        .groupBy("key", "members", F.pmod("node", F.lit(HUBS)).alias("part"))
-        .agg(F.max_by("node", F.struct("ties", "node")).alias("node"))
-        .select("node", "key", "members", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
-    )
-    grouped = placed.unionByName(hubs).distinct() if not large.isEmpty() else placed
+    pieces = F.ceil(F.col("members") / BLOCK)
+    placed = bands.join(sizes, "key").withColumn("piece", F.pmod("node", pieces))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    return met.select("key", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "node")
+
+
+def candidate_pairs(met: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sketches allow the similarity, and MEETING of every group that has more of them."""
     return (
-        grouped.join(signed.select("node", "sketch"), "node")
-        .repartition("key", "block")
-        .sortWithinPartitions("key", "block", "node")
-        .select("key", "block", "node", "sketch")
-        .mapInArrow(_compare_blocks, "a long, b long")
+        met.join(signed.select("node", "sketch"), "node")
+        .select(*MEETING, "node", "sketch")
+        .repartition(*MEETING)
+        .sortWithinPartitions(*MEETING, "node")
+        .mapInArrow(_compare_blocks, "a long, b long, key long, low long, high long")
         .distinct()
     )
 
 
-def _verify(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, bag = None, None
-        for batch in slices(batches, "text_b"):
-            alike = []
-            for a, text_a, text_b in zip(batch.column(0).to_pylist(), texts(batch, "text_a"), texts(batch, "text_b")):
-                if a != last:
-                    last, bag = a, shingles(text_a)
-                alike.append(similarity(bag, shingles(text_b)))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(alike, pa.float64())], ["a", "b", "similarity"])
+def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text of each wanted node, stored."""
+    wanted = join_checked(rows, nodes.distinct(), "node", "left_semi")
+    return cut_lineage(wanted.groupBy("node").agg(F.any_value("text").alias("text")))
 
-    return run
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """True similarity of pairs of texts."""
+    last, bag = None, None
+    for batch in slices(batches, "text_b"):
+        alike = []
+        for a, text_a, text_b in zip(batch.column(0).to_pylist(), texts(batch, "text_a"), texts(batch, "text_b")):
+            if a != last:
+                last, bag = a, shingles(text_a)
+            alike.append(similarity(bag, shingles(text_b)))
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(alike, pa.float64())], ["a", "b", "similarity"])
 
 
 def similar_pairs(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Nodes (node, doc_id: the smallest of its equal texts) and verified pairs (a, b, similarity) of them.
+    """Nodes (node, doc_id: the smallest of its equal texts) and verified pairs (a, b) of them.
 
     A node is the 64-bit hash of a text.  The pairs connect all texts that
     similarities of at least ``least`` connect, without listing every pair.
@@ -226,17 +258,25 @@ def similar_pairs(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame
         .groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.any_value("sketch").alias("sketch"), F.any_value("keys").alias("keys"))
     )
-    pairs = cut_lineage(candidate_pairs(signed))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    own = cut_lineage(rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.any_value("text").alias("text")))
-    verified = (
+    met = cut_lineage(meetings(signed))
+    found = cut_lineage(candidate_pairs(met, signed))
+    pairs = found.where("a IS NOT NULL").select("a", "b")
+    own = _texts_of(rows, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
+    links = cut_lineage(
         pairs.join(own.toDF("b", "text_b"), "b")
         .join(own.toDF("a", "text_a"), "a")
         .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_verify(least), "a long, b long, similarity double")
+        .mapInArrow(_verify, "a long, b long, similarity double")
         .where(F.col("similarity") >= least)
+        .select("a", "b")
     )
-    return signed.select("node", "doc_id"), cut_lineage(verified)
+    # Groups with possible partners left are settled by themselves, across what is not connected yet.
+    rest = cut_lineage(met.join(found.where("a IS NULL").select(*MEETING), MEETING, "left_semi"))
+    if not rest.isEmpty():
+        known = rest.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        full = known.join(signed.select("node", "sketch"), "node").join(_texts_of(rows, rest.select("node")), "node")
+        links = cut_lineage(links.unionByName(full.groupBy(*MEETING).applyInArrow(_settle_block(least), "a long, b long")))
+    return signed.select("node", "doc_id"), links
 
 
 def _node():
@@ -270,8 +310,12 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` with one document left of each class: the smallest doc_id, null last."""
     classes = duplicate_classes(docs, least)
-    numbered = docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"), "doc_id", "text")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    rows = numbered.select("_row", "doc_id", _node().alias("node"))
-    first = rows.join(classes, "node").groupBy("component").agg(F.min_by("_row", order).alias("_row"))
-    return numbered.join(cut_lineage(first.select("_row")), "_row", "left_semi").select("_doc.*")
+    rows = docs.select(F.col("doc_id").alias("_id"), _node().alias("node")).groupBy("_id", "node").agg(F.count(F.lit(1)).alias("rows"))
+    order = F.struct(F.col("_id").isNull(), "_id", "node")
+    first = rows.join(classes, "node").groupBy("component").agg(F.min_by(F.struct("_id", "node", "rows"), order).alias("first"))
+    first = cut_lineage(first.select("first.*").withColumnRenamed("node", "_node"))
+    marked = docs.select(F.struct("*").alias("_doc"), "doc_id", _node().alias("_text"))
+    kept = marked.join(first, (F.col("_text") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    if not first.where("rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["_text"])
+    return kept.select("_doc.*")
