@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMPACT_TIME_PATTERN = r"^[0-9]{10}$"
+COMPACT_TIME_PATTERN = r"^[0-9]{10}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -56,9 +56,19 @@ def stop_id_time_text(stop_id: Column | str) -> Column:
     )
 
 
+def floor_hour(ts: Column) -> Column:
+    """Start of the hour of a zone-less time; ``date_trunc`` would pass through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def clock_text(ts: Column) -> Column:
+    """``HHmm`` of a zone-less time, whatever the session's time zone."""
+    return F.when(ts.isNotNull(), F.format_string("%02d%02d", F.hour(ts), F.minute(ts)))
+
+
 def stop_id_hour(stop_id: Column | str) -> Column:
     """The trip-start time inside a stop id, floored to the hour."""
-    return F.date_trunc("hour", compact_time(stop_id_time_text(stop_id))).cast("timestamp_ntz")
+    return floor_hour(compact_time(stop_id_time_text(stop_id)))
 
 
 def trip_of(stop_id: Column | str) -> Column:
@@ -68,8 +78,12 @@ def trip_of(stop_id: Column | str) -> Column:
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Signed whole minutes from ``start`` to ``end`` as a double; NULL if either is NULL."""
-    return F.timestamp_diff("MINUTE", start, end).cast("double")
+    """Signed whole minutes between two zone-less times as a double; NULL if either is NULL.
+
+    The difference is taken on the clock, so a change to or from summer time
+    in the session's zone does not count.
+    """
+    return (end - start).cast("interval minute").cast("bigint").cast("double")
 
 
 def delay_minutes(planned: Column | str, actual: Column | str) -> Column:

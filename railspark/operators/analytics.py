@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.functions.times import minutes_between, trip_of
+from railspark.functions.times import floor_hour, minutes_between, trip_of
 
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 EPOCH_TEXT = "2000-01-01 00:00:00"
@@ -160,7 +160,7 @@ def busiest_hours_rollup(outcomes: DataFrame) -> DataFrame:
 
 def cancellation_pivot_by_category(outcomes: DataFrame) -> DataFrame:
     """Cancelled stops per train category, one column per weekday of the stop's time."""
-    weekday = F.date_format(stop_time(), "E").substr(1, 3)
+    weekday = F.date_format(stop_time().cast("date"), "E").substr(1, 3)
     rows = outcomes.select(
         "train_type",
         F.when(canceled() & stop_time().isNotNull(), F.lower(weekday)).alias("weekday"),
@@ -175,7 +175,7 @@ def cancellation_pivot_by_category(outcomes: DataFrame) -> DataFrame:
 
 
 def _minutes_since_epoch(ts: Column) -> Column:
-    return F.timestamp_diff("MINUTE", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), ts)
+    return minutes_between(F.lit(EPOCH_TEXT).cast("timestamp_ntz"), ts).cast("bigint")
 
 
 def train_runs(outcomes: DataFrame) -> DataFrame:
@@ -237,7 +237,7 @@ def departure_headways(outcomes: DataFrame) -> DataFrame:
         "station",
         "line",
         "planned_departure",
-        F.date_trunc("hour", "planned_departure").alias("bucket"),
+        floor_hour(F.col("planned_departure")).alias("bucket"),
     )
     within = Window.partitionBy("station", "line", "bucket").orderBy("planned_departure", "stop_id")
     with_prev = rows.withColumn("prev", F.lag("planned_departure").over(within))

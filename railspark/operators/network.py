@@ -12,6 +12,8 @@ short and a lost executor recomputes from the last step, not the first.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,14 +206,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, max_iter: int = 500
+    edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6
 ) -> DataFrame:
     """PageRank with uniform teleport over the stations of the edge list.
 
     Every station has an out-edge in an undirected network, so there is no
     dangling mass.  Power iteration stops once the L1 change of the rank
     vector bounds every rank's error below ``rel_tol`` of the smallest
-    possible rank, ``(1 - damping) / N``.  Each iteration is one job: the new
+    possible rank, ``(1 - damping) / N``; if the change stops shrinking before
+    that, an error is raised.  Each iteration is one job: the new
     ranks and their change are computed together and cached.
     """
     pairs = edges.select("src", "dst").distinct()
@@ -228,7 +231,9 @@ def pagerank(
     # L1 change c bounds the remaining error by c * damping / (1 - damping).
     tol = rel_tol * teleport * (1.0 - damping) / damping
     ranks = cut_lineage(stations.withColumn("pagerank", F.lit(1.0 / n)))
-    for step in range(1, max_iter + 1):
+    step, last = 0, math.inf
+    while True:
+        step += 1
         contrib = (
             ranks.join(net.rhs(), ranks["station"] == net.df["src"])
             .groupBy(F.col("dst").alias("station"))
@@ -247,6 +252,9 @@ def pagerank(
         new = _materialise(new, step)
         delta = new.agg(F.sum("change")).first()[0]
         ranks = new.select("station", "pagerank")
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta < tol:
+            return ranks
+        # Each step shrinks the change by the damping factor, until rounding errors are all that is left.
+        if delta >= last:
+            raise ArithmeticError(f"ranks did not converge: they still change by {delta}, more than {tol}")
+        last = delta

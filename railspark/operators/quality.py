@@ -25,7 +25,7 @@ class StationConstants:
     regionalbereich_short_name: str = "RB Ost"
     aufgabentraeger_short_name: str = "VBB Berlin"
     aufgabentraeger_name: str = "Verkehrsverbund Berlin-Brandenburg GmbH für Berlin"
-    ifopt_pattern: str = "^de:11000:900[0-9]{6}$"
+    ifopt_pattern: str = "^de:11000:900[0-9]{6}\\z"
 
 
 # The declared constants for the Velmar network.
@@ -36,11 +36,11 @@ VELMAR = StationConstants(
     regionalbereich_short_name="RB Velmar",
     aufgabentraeger_short_name="VVV Velmar",
     aufgabentraeger_name="Verkehrsverbund Velmar-Land GmbH für Velmar",
-    ifopt_pattern="^de:99000:900[0-9]{6}$",
+    ifopt_pattern="^de:99000:900[0-9]{6}\\z",
 )
 
 NOT_NULL_EXEMPT = set(opening_time_columns()) | {"ril100Identifiers", "wirelessLan"}
-ZIPCODE_PATTERN = "^[0-9]{5}$"
+ZIPCODE_PATTERN = "^[0-9]{5}\\z"
 STEPLESS_VALUES = ("yes", "partial", "no")
 
 
@@ -50,7 +50,7 @@ def _time_seconds(col: Column) -> Column:
     Hours 0-23 with minutes and seconds 0-59, or exactly 24:00; anything else
     is NULL, so its order rule passes.
     """
-    ok = col.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$") | col.rlike(r"^24:00(:00)?$")
+    ok = col.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z") | col.rlike(r"^24:00(:00)?\z")
     parts = F.split(col, ":")
     secs = (
         F.element_at(parts, 1).cast("int") * 3600

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.functions.times import compact_time
+from railspark.functions.times import clock_text, compact_time
 from railspark.operators.flatten import first, valid_planned_times
 from railspark.operators.joins import join_checked
 from railspark.operators.reports import PEAK_HOURS
@@ -142,8 +142,8 @@ def fact_stops(movements: DataFrame, stations: DataFrame) -> DataFrame:
         joined.select(
             "station",
             "trains",
-            F.date_format("t", "yyMMdd").alias("date"),
-            F.date_format("t", "HHmm").alias("time"),
+            F.date_format(F.col("t").cast("date"), "yyMMdd").alias("date"),
+            clock_text(F.col("t")).alias("time"),
         )
         .where(F.col("trains").isNotNull())
         .distinct()
