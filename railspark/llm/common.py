@@ -46,30 +46,23 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the pairs ``(a, b)``: one row ``(node, component)`` per node.
 
-    The component is its smallest node.  Each round, every node takes the
-    smallest label among its neighbours and then that label's own label, so
-    labels cross long chains in few rounds.  Every round is checkpointed to
-    the shared folder; the loop ends when no label changes.
+    The component is its smallest node.  Each round merges every node into its
+    smallest neighbour's smallest neighbour and leaves only the edges between
+    merged nodes, so the graph shrinks quickly.  Every round is checkpointed
+    to the shared folder; the loop ends when no edge is left.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.where("a <> b").distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
-    while True:
-        offers = (
-            both.join(labels, F.col("b") == F.col("node"))
-            .groupBy("a")
-            .agg(F.min("component").alias("offer"))
-        )
-        hooked = labels.join(offers, F.col("node") == F.col("a")).select(
-            "node", F.col("component").alias("old"), F.least("component", "offer").alias("near")
-        )
-        jump = labels.select(F.col("node").alias("near"), F.col("component").alias("far"))
-        moved = cut_lineage(
-            hooked.join(jump, "near", "left").select("node", "old", F.least("near", "far").alias("component"))
-        )
-        labels = moved.select("node", "component")
-        if moved.where("old <> component").isEmpty():
-            return labels
+    left = cut_lineage(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    nodes = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+    labels = nodes.withColumn("component", F.col("node"))
+    while not left.isEmpty():
+        ends = left.select("a", "b").unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = cut_lineage(ends.groupBy("a").agg(F.least("a", F.min("b")).alias("near")))
+        merged = cut_lineage(near.join(near.toDF("near", "into"), "near").select(F.col("a").alias("from"), "into"))
+        moved = labels.join(merged, F.col("component") == F.col("from"), "left")
+        labels = cut_lineage(moved.select("node", F.coalesce("into", "component").alias("component")))
+        ends = left.join(merged.toDF("a", "x"), "a").join(merged.toDF("b", "y"), "b").where("x <> y")
+        left = cut_lineage(ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    return labels
 
 
 def numbered(df: DataFrame, *order: Column) -> DataFrame:
