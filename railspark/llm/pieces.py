@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -100,7 +101,7 @@ class PieceCodec:
         self.unknown, self.end = self.decoder.unk_id(), self.decoder.eos_id()
         alone = self.decoder.piece_to_id(mark)
         bytes_of_mark = [self.decoder.piece_to_id(f"<0x{b:02X}>") for b in SPACE]
-        self.words: dict[bytes, list[int]] = {}
+        self.words: dict[bytes, bytes] = {}
         self.alone = [alone] if alone != self.unknown or self.unknown in bytes_of_mark else bytes_of_mark
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
@@ -120,26 +121,37 @@ class PieceCodec:
             new, origin = data[keep].tobytes(), origin[np.r_[keep, True]]
         return (b" " + new, np.r_[origin[0], origin]) if new else (b"", origin[:1])
 
-    def _ids(self, word: bytes) -> list[int]:
-        return self.merger.encode(word[1:].decode()) if len(word) > 1 else self.alone
+    def _learn(self, words: list[bytes]) -> None:
+        """Merge words into pieces in one call and remember their ids as 32-bit integers."""
+        found = self.merger.encode([w[1:].decode() for w in words], num_threads=1)
+        self.words.update((w, array("i", ids).tobytes()) for w, ids in zip(words, found))
+        self.words[b" "] = array("i", self.alone).tobytes()
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids with the start and end of each piece in the bytes of ``text``."""
-        new, origin = self.normalise(text)
-        words = re.findall(rb" *[^ ]+| +", new)
-        missing = [w for w in set(words) if w not in self.words]
+        return self.encode_all([text])[0]
+
+    def encode_all(self, contents: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``encode`` for several texts, whose new words are merged together."""
+        normalised = [self.normalise(text) for text in contents]
+        words = [re.findall(rb" *[^ ]+| +", new) for new, _ in normalised]
+        distinct = set(chain.from_iterable(words))
+        missing = distinct.difference(self.words)
         if len(self.words) + len(missing) > MAX_WORDS:
             self.words.clear()
-            missing = list(set(words))
-        self.words.update((w, self._ids(w)) for w in missing)
-        ids = np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32)
-        ends = np.cumsum(self._piece_bytes(ids, words))
+            missing = distinct
+        if missing:
+            self._learn(list(missing))
+        return [self._project(*text, own) for text, own in zip(normalised, words)]
+
+    def _project(self, new: bytes, origin: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of known words and the places of their pieces in the original text."""
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
         # Pieces count three bytes for each space mark; the text has one.
         data = np.frombuffer(new, np.uint8)
-        place = np.repeat(np.arange(len(data)), np.where(data == 32, 3, 1))
-        at = np.r_[place, len(data)]
-        starts = np.r_[0, ends[:-1]].astype(np.int64) if len(ends) else ends
-        return ids, origin[at[starts]].astype(np.int32), origin[at[ends]].astype(np.int32)
+        place = np.append(np.repeat(np.arange(len(data)), np.where(data == 32, 3, 1)), len(data))
+        edges = origin[place[np.append(0, np.cumsum(self._piece_bytes(ids, words)))]].astype(np.int32)
+        return ids, edges[:-1], edges[1:]
 
     def _piece_bytes(self, ids: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Normalised bytes that each id covers; an unknown piece covers what its word has left."""
@@ -147,7 +159,7 @@ class PieceCodec:
         if self.unknown in ids:
             at = 0
             for word in words:
-                own = self.words[word]
+                own = np.frombuffer(self.words[word], np.int32)
                 if self.unknown in own:
                     pieces = self.merger.encode(word[1:].decode(), out_type=str) if len(word) > 1 else [SPACE.decode()]
                     sizes[at : at + len(own)] = [self.lengths[i] if i != self.unknown else len(p.encode()) for i, p in zip(own, pieces)]
@@ -174,9 +186,8 @@ def encode_documents(docs: DataFrame, model: bytes, decode: bool = False) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in slices(batches, "text", 2 << 20):
-            coded = []
-            for text in texts(batch):
-                ids, starts, ends = codec.encode(text)
+            coded, contents = [], texts(batch)
+            for text, (ids, starts, ends) in zip(contents, codec.encode_all(contents)):
                 size = np.int32(len(text))
                 coded.append((np.append(ids, np.int32(codec.end)), np.append(starts, size), np.append(ends, size)))
             offsets = np.cumsum([0, *(len(x[0]) for x in coded)]).astype(np.int32)
