@@ -13,7 +13,7 @@ from railspark.operators import flatten, status
 from railspark.operators.joins import join_checked
 from railspark.sources import feeds, tables
 from railspark.sources.sinks import SNAPSHOT_PARTITIONS
-from railspark.sources.tablelog import append, overwrite_partitions, read_if_exists
+from railspark.sources.tablelog import DayVersionedTable, append, distinct_days, overwrite_partitions, read_if_exists
 from railspark.workspace import cut_lineage, run_path
 
 LEDGER_SCHEMA = "snapshot_range string, snapshot_time string"
@@ -90,9 +90,9 @@ def merge_stop_status(
     folder twice, or folders in any order, gives the same table.  The table
     keeps each row's file path as a hidden tie-breaker and is partitioned by
     trip-start day: a merge reads and rewrites only the days present in the
-    merged rows.  The merged days are checkpointed before they replace the
-    stored ones, and a merge stopped half-way is completed by running it
-    again, because the merge is idempotent.
+    merged rows.  Rewritten days become new versions that count once they are
+    recorded, so a merge stopped at any point loses nothing and can be
+    repeated.
     """
     spark = change_raw.sparkSession
     rows = status.status_rows(feeds.accepted(change_raw))
@@ -105,17 +105,16 @@ def merge_stop_status(
             "left_semi",
         ).drop("snapshot_range")
     rows = rows.withColumn("trip_day", trip_day(F.col("stop_id")))
-    current = read_if_exists(spark, table_root, STATUS_TABLE_SCHEMA)
-    days = cut_lineage(rows.select("trip_day").distinct())
-    touched = join_checked(current, days, "trip_day", "left_semi")
+    rows = cut_lineage(rows.select(*status.STATUS_COLUMNS, "file_path", "trip_day"))
+    table, days = DayVersionedTable(spark, table_root, STATUS_TABLE_SCHEMA), distinct_days(rows)
     merged = status.greatest_per_key(
-        touched.unionByName(rows.select(*current.columns)),
+        table.read(days).unionByName(rows),
         "stop_id",
         status.STATUS_ORDER,
         status.STATUS_COLUMNS[1:] + ["file_path", "trip_day"],
     )
-    overwrite_partitions(cut_lineage(merged), table_root, ["trip_day"])
-    return read_if_exists(spark, table_root, STATUS_TABLE_SCHEMA).select(*status.STATUS_COLUMNS)
+    table.replace_days(merged, days)
+    return table.read().select(*status.STATUS_COLUMNS)
 
 
 def upsert_stop_status(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:

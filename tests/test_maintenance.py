@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from frames import normalised
 from railspark.operators import flatten, status
 from railspark.plans import maintenance
-from railspark.sources import feeds, tables
+from railspark.sources import feeds, tablelog, tables
 
 
 def _folders(raw):
@@ -46,3 +47,36 @@ def test_status_merge_any_order_and_idempotent(spark, small, workdir):
     assert normalised(final) == expected
     assert all(r.stop_id is not None for r in final)
     assert normalised(maintenance.merge_stop_status(raw, table, folders[:7]).collect()) == expected
+
+
+def test_status_merge_stopped_before_its_record_loses_nothing(spark, small, workdir, monkeypatch):
+    raw = tables.change_stops(spark, small)
+    folders = _folders(raw)
+    table = f"{workdir}/stopped"
+    before = normalised(maintenance.merge_stop_status(raw, table, folders[::2]).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tablelog, "append", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            maintenance.merge_stop_status(raw, table, folders[1:2])
+    stored = tablelog.DayVersionedTable(spark, table, maintenance.STATUS_TABLE_SCHEMA)
+    assert normalised(stored.read().select(*status.STATUS_COLUMNS).collect()) == before
+    expected = normalised(status.latest_stop_status(feeds.accepted(raw)).collect())
+    assert normalised(maintenance.merge_stop_status(raw, table).collect()) == expected
+
+
+def test_day_versions_replace_empty_and_prune(spark, workdir):
+    table = tablelog.DayVersionedTable(spark, f"{workdir}/days", "stop_id string, n int, trip_day string")
+    assert table.read().isEmpty()
+    rows = spark.createDataFrame([("a", 1, "260101"), ("b", 2, "260101"), ("c", 3, "260102")], "stop_id string, n int, trip_day string")
+    table.replace_days(rows, ["260101", "260102"])
+    gone = rows.where("stop_id = 'c'")
+    table.replace_keys(gone, rows.limit(0))
+    table.replace_keys(rows.where("n = 1"), rows.where("n = 1").withColumn("n", rows.n + 10))
+    assert sorted(map(tuple, table.read().select("stop_id", "n", "trip_day").collect())) == [("a", 11, "260101"), ("b", 2, "260101")]
+    plan = table.read(["260101"])._jdf.queryExecution().executedPlan().toString()
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line).split("PartitionFilters: ")[1]
+    assert "trip_day" in filters.split("PushedFilters")[0]
