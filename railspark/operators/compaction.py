@@ -9,9 +9,10 @@ Two profiles:
   read: train labels, platforms, paths, lines, statuses, changed platforms
   and messages.
 
-``conn`` and ``hd`` keep their own element names.  Documents are written
-many stops per file, partitioned by feed and snapshot folder, with ``<s>``
-as the row element.
+``conn`` and ``hd`` keep their own element names.  Every fetched file stays
+one ``<timetable>`` document with its station; the analytic profile also keeps
+``eva`` and the file's name, so that ``read_feed_xml`` gives the rows back.
+Many documents share an output file, partitioned by snapshot folder.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def minimal_rows(rows: DataFrame) -> DataFrame:
 
 
 def pruned_documents(rows: DataFrame, profile: str = "analytic") -> DataFrame:
-    """One ``<s>`` element per accepted row, pruned to the profile's fields."""
+    """One ``<timetable>`` document per fetched file, its stops pruned to the profile's fields."""
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; use one of {PROFILES}")
     s_fields = set(rows.schema["s"].dataType.fieldNames())
@@ -83,10 +84,7 @@ def pruned_documents(rows: DataFrame, profile: str = "analytic") -> DataFrame:
 
         return F.transform(e, one).alias(which)
 
-    parts = [
-        F.col("station").alias("_station"),
-        F.col("s.id").alias("_id"),
-    ]
+    parts = [F.col("s.id").alias("_id")]
     if profile == "analytic":
         parts.append(
             F.transform("s.tl", lambda t: F.struct(t.getField("c").alias("_c"), t.getField("n").alias("_n"))).alias("tl")
@@ -102,11 +100,19 @@ def pruned_documents(rows: DataFrame, profile: str = "analytic") -> DataFrame:
                 "s.hd", lambda h: F.struct(h.getField("ar").alias("_ar"), h.getField("dp").alias("_dp"))
             ).alias("hd")
         )
-    return rows.select(
-        feed_of().alias("feed"),
-        snapshot_range().alias("snapshot_range"),
-        snapshot_time().alias("snapshot_time"),
-        *parts,
+    header = {"_station": F.col("station")}
+    if profile == "analytic":
+        header |= {"_eva": F.col("eva"), "_file": F.substring_index("file_path", "/", -1)}
+    return (
+        rows.select("file_path", "station", "eva", F.struct(*parts).alias("s"))
+        .groupBy("file_path", "station", "eva")
+        .agg(F.collect_list("s").alias("s"))
+        .select(
+            snapshot_range().alias("snapshot_range"),
+            snapshot_time().alias("snapshot_time"),
+            *[value.alias(name) for name, value in header.items()],
+            "s",
+        )
     )
 
 
@@ -120,18 +126,16 @@ def _messages(items: Column) -> Column:
 
 
 def write_xml_corpus(docs: DataFrame, out: str) -> None:
-    """Write pruned ``<s>`` elements as XML, partitioned by feed and snapshot folder.
+    """Write the pruned documents of one feed as XML, partitioned by snapshot folder.
 
-    Only the folders present in ``docs`` are replaced, so the two feeds (whose
-    elements differ) can be written one after the other into one corpus.
+    ``out`` must not exist yet, so a corpus never mixes the folders of two runs.
     """
     (
-        docs.hint("rebalance", "feed", "snapshot_range", "snapshot_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        docs.hint("rebalance", "snapshot_range", "snapshot_time")
+        .write.mode("errorifexists")
         .format("xml")
-        .option("rowTag", "s")
-        .option("rootTag", "timetable")
-        .partitionBy("feed", "snapshot_range", "snapshot_time")
+        .option("rowTag", "timetable")
+        .option("rootTag", "timetables")
+        .partitionBy("snapshot_range", "snapshot_time")
         .save(out)
     )

@@ -8,7 +8,7 @@ from railspark import schemas
 from railspark.operators import compaction, flatten, movements
 from railspark.plans import inputs
 from railspark.sources import feeds, sinks, tables
-from railspark.workspace import table_path
+from railspark.workspace import run_path, table_path
 
 
 def ingest_station_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -75,11 +75,15 @@ def read_enriched(spark: SparkSession) -> DataFrame:
 def compact_feed_corpus(
     spark: SparkSession, root: str, profile: str = "analytic", out: str | None = None
 ) -> DataFrame:
-    """Write both feeds as pruned XML per snapshot folder; return the minimal-profile rows."""
-    target = out or table_path(spark, f"compact_corpus_{profile}")
+    """Write both feeds as pruned XML documents; return the minimal-profile rows.
+
+    The feeds go to ``feed=plan`` and ``feed=change`` under ``out`` (default: a
+    fresh folder of the warehouse), which must not hold them yet.
+    """
+    target = out or run_path(spark, f"compact_corpus_{profile}")
     plan, change = inputs.accepted_plan(spark, root), inputs.accepted_changes(spark, root)
-    for rows in (plan, change):
-        compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), target)
+    for feed, rows in (("plan", plan), ("change", change)):
+        compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), f"{target}/feed={feed}")
     return compaction.minimal_rows(plan).unionByName(compaction.minimal_rows(change))
 
 

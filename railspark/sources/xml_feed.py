@@ -57,6 +57,7 @@ def document_schema(feed: str) -> StructType:
         [
             StructField(ATTRIBUTE_PREFIX + "station", StringType(), True),
             StructField(ATTRIBUTE_PREFIX + "eva", StringType(), True),
+            StructField(ATTRIBUTE_PREFIX + "file", StringType(), True),
             StructField("s", ArrayType(_xml_type(_landed_stop_type(feed)), True), True),
             StructField("_corrupt_record", StringType(), True),
         ]
@@ -64,11 +65,16 @@ def document_schema(feed: str) -> StructType:
 
 
 def _relative_path(feed: str):
-    """``<feed>/<range>/<time>/<file>`` from the file URI (spaces and ``+`` kept)."""
+    """``<feed>/<range>/<time>/<file>`` from the file URI (spaces and ``+`` kept).
+
+    Compacted documents name their fetched file themselves, and their folders
+    carry the names of the partition columns.
+    """
     uri = F.col("_metadata.file_path")
     decoded = F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    tail = F.regexp_extract(decoded, r"([^/]+/[^/]+/[^/]+)$", 1)
-    return F.concat(F.lit(feed + "/"), tail)
+    folder = F.regexp_replace(F.regexp_extract(decoded, r"([^/]+/[^/]+/)[^/]+$", 1), "snapshot_(range|time)=", "")
+    file = F.coalesce(F.col(ATTRIBUTE_PREFIX + "file"), F.substring_index(decoded, "/", -1))
+    return F.concat(F.lit(feed + "/"), folder, file)
 
 
 def read_feed_xml(

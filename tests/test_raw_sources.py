@@ -162,10 +162,26 @@ def test_compaction_profiles(spark, corpus, tmp_path):
     texts = {}
     for profile in ("minimal", "analytic"):
         out = tmp_path / profile
-        for rows in (plan, change):
-            compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), str(out))
+        for feed, rows in (("plan", plan), ("change", change)):
+            compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), f"{out}/feed={feed}")
         texts[profile] = "".join(p.read_text() for p in Path(out).rglob("*.xml"))
         assert (Path(out) / "feed=plan").is_dir() and (Path(out) / "feed=change").is_dir()
     assert "<tl" not in texts["minimal"] and "<m>" not in texts["minimal"] and "ppth" not in texts["minimal"]
     assert "2509020806" in texts["minimal"] and 'clt=""' in texts["minimal"]
     assert "<tl" in texts["analytic"] and "W|X|Z" in texts["analytic"] and "m1" in texts["analytic"]
+
+
+def test_compacted_tables_can_be_read_back(spark, small, tmp_path):
+    from frames import normalised
+    from railspark.operators import flatten
+    from railspark.plans import ingest, inputs
+
+    out = str(tmp_path / "corpus")
+    ingest.compact_feed_corpus(spark, small, out=out)
+    for feed, rows, views in (
+        ("plan", inputs.accepted_plan(spark, small), [flatten.snapshot_stops]),
+        ("change", inputs.accepted_changes(spark, small), [flatten.messages, flatten.changes]),
+    ):
+        again = xml_feed.read_feed_xml(spark, f"{out}/feed={feed}", feed, glob="*.xml")
+        for view in [lambda r: r.select("file_path", "station", "eva", "s.id"), *views]:
+            assert normalised(view(again).collect()) == normalised(view(rows).collect())
