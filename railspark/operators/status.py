@@ -9,7 +9,7 @@ hot station or stop cannot pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions.times import compact_time, minutes_between
@@ -77,6 +77,29 @@ def latest_stop_status(change_rows: DataFrame) -> DataFrame:
     return greatest_per_key(status_rows(change_rows), "stop_id", STATUS_ORDER, STATUS_COLUMNS[1:])
 
 
+def status_history(change_rows: DataFrame) -> DataFrame:
+    """Versions of each stop's status, with the snapshots between which they held.
+
+    Only the greatest row of a stop and snapshot counts, so the window over a
+    stop holds one row per snapshot, however often rows repeat.
+    """
+    status = STATUS_COLUMNS[3:]
+    best = F.max(F.struct(*[c for c in STATUS_ORDER if c != "snapshot_time"])).alias("best")
+    per_snapshot = status_rows(change_rows).groupBy("stop_id", "snapshot_time").agg(best)
+    in_order = Window.partitionBy("stop_id").orderBy("snapshot_time")
+    state = F.struct(*[F.col(f"best.{c}").alias(c) for c in status])
+    states = per_snapshot.select("stop_id", "snapshot_time", state.alias("state"))
+    begins = ~F.col("state").eqNullSafe(F.col("before"))
+    versions = states.withColumn("before", F.lag("state").over(in_order)).where(begins)
+    return versions.select(
+        "stop_id",
+        F.row_number().over(in_order).alias("version"),
+        F.col("snapshot_time").alias("valid_from"),
+        F.lead("snapshot_time").over(in_order).alias("valid_to"),
+        "state.*",
+    )
+
+
 def plan_outcome_rows(plan_rows: DataFrame) -> DataFrame:
     """Per accepted plan row: the planned side of a stop outcome plus its ordering keys."""
     tl, ar, dp = first("s.tl"), first("s.ar"), first("s.dp")

@@ -24,6 +24,11 @@ def stations_table(spark: SparkSession, root: str) -> DataFrame:
     return stations.flatten_stations(tables.station_catalog(spark, root))
 
 
+def latest_plan(spark: SparkSession, root: str) -> DataFrame:
+    """One row per planned stop, for analyses that need no actual times."""
+    return status.latest_plan(accepted_plan(spark, root))
+
+
 def stop_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return status.stop_outcomes(accepted_plan(spark, root), accepted_changes(spark, root))
 

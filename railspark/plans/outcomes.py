@@ -16,6 +16,16 @@ def latest_stop_status(spark: SparkSession, root: str) -> DataFrame:
     return status.latest_stop_status(inputs.accepted_changes(spark, root))
 
 
+def stop_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each stop's forecast, with the snapshots between which it held."""
+    return status.status_history(inputs.accepted_changes(spark, root))
+
+
+def transfer_reliability(spark: SparkSession, root: str, min_minutes: int = 5, max_minutes: int = 30) -> DataFrame:
+    """Planned and missed transfers per station and pair of lines."""
+    return analytics.transfer_reliability(inputs.stop_outcomes(spark, root), min_minutes, max_minutes)
+
+
 def stop_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One deduplicated row per planned stop with actual times, cancellations and delays."""
     return inputs.stop_outcomes(spark, root)
@@ -30,11 +40,11 @@ def delay_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_station_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.daily_station_traffic(inputs.stop_outcomes(spark, root))
+    return analytics.daily_station_traffic(inputs.latest_plan(spark, root))
 
 
 def first_last_service(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.first_last_service(inputs.stop_outcomes(spark, root))
+    return analytics.first_last_service(inputs.latest_plan(spark, root))
 
 
 def punctuality_per_station_day(spark: SparkSession, root: str, threshold: float = 6.0) -> DataFrame:
@@ -50,7 +60,7 @@ def station_delay_ranking(spark: SparkSession, root: str, k: int = 10, min_stops
 
 
 def busiest_hours_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.busiest_hours_rollup(inputs.stop_outcomes(spark, root))
+    return analytics.busiest_hours_rollup(inputs.latest_plan(spark, root))
 
 
 def cancellation_pivot_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +68,7 @@ def cancellation_pivot_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_runs(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.train_runs(inputs.stop_outcomes(spark, root))
+    return analytics.train_runs(inputs.latest_plan(spark, root))
 
 
 def trip_delay_progression(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +76,7 @@ def trip_delay_progression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def departure_headways(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.departure_headways(inputs.stop_outcomes(spark, root))
+    return analytics.departure_headways(inputs.latest_plan(spark, root))
 
 
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +84,7 @@ def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_trains_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_distinct_trains_per_day(inputs.stop_outcomes(spark, root))
+    return analytics.approx_distinct_trains_per_day(inputs.latest_plan(spark, root))
 
 
 def sample_stop_outcomes(
@@ -213,3 +223,35 @@ SELECT stop_id, station, line, planned_departure,
          AS headway_minutes
 FROM outcomes
 WHERE station IS NOT NULL AND line IS NOT NULL AND planned_departure IS NOT NULL"""
+
+STOP_STATUS_HISTORY_SQL = _WITH + """,
+per_snapshot AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY stop_id, snapshot_time ORDER BY file_path DESC,
+        station DESC NULLS LAST, arrival_time_actual DESC NULLS LAST, departure_time_actual DESC NULLS LAST,
+        arrival_canceled DESC, departure_canceled DESC, changed_platform DESC NULLS LAST) AS place
+    FROM status_rows) WHERE place = 1),
+states AS (
+  SELECT stop_id, snapshot_time, row(arrival_time_actual, departure_time_actual, arrival_canceled,
+         departure_canceled, changed_platform)::VARCHAR AS state, arrival_time_actual, departure_time_actual,
+         arrival_canceled, departure_canceled, changed_platform
+  FROM per_snapshot),
+begun AS (
+  SELECT * FROM states
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY stop_id ORDER BY snapshot_time))
+SELECT stop_id, row_number() OVER w AS version, snapshot_time AS valid_from,
+       lead(snapshot_time) OVER w AS valid_to, arrival_time_actual, departure_time_actual,
+       arrival_canceled, departure_canceled, changed_platform
+FROM begun WINDOW w AS (PARTITION BY stop_id ORDER BY snapshot_time)"""
+
+TRANSFER_RELIABILITY_SQL = _WITH + """
+SELECT station, from_line, to_line, count(*) AS transfers, count(*) FILTER (missed) AS missed
+FROM (
+  SELECT a.station, a.line AS from_line, d.line AS to_line,
+         a.arrival_canceled OR d.departure_canceled
+           OR coalesce(d.actual_departure, d.planned_departure) < coalesce(a.actual_arrival, a.planned_arrival) AS missed
+  FROM outcomes a JOIN outcomes d
+    ON a.station = d.station AND a.line <> d.line
+   AND d.planned_departure BETWEEN a.planned_arrival + INTERVAL 5 MINUTE AND a.planned_arrival + INTERVAL 30 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY a.stop_id, d.line ORDER BY d.planned_departure, d.stop_id) = 1)
+GROUP BY station, from_line, to_line"""

@@ -38,6 +38,21 @@ CHANGE_STOPS = (
     "bad_record string"
 )
 
+# A stop of either feed as it stands in a fetched document.
+_RAW_EVENT = (
+    "struct<pt:string,pp:string,ppth:string,l:string,hi:string,wings:string,tra:string,"
+    f"ct:string,cs:string,clt:string,cp:string,cpth:string,m:array<{MESSAGE}>>"
+)
+
+RAW_STOP = (
+    f"struct<id:string,eva:string,tl:array<{TRAIN_LABEL}>,m:array<{MESSAGE}>,"
+    f"ar:array<{_RAW_EVENT}>,dp:array<{_RAW_EVENT}>,"
+    "conn:array<struct<id:string,ts:string,cs:string,eva:string>>,"
+    "hd:array<struct<ar:string,dp:string,ts:string,src:string,cod:string>>>"
+)
+
+RAW_FILES = "file_path string, content string"
+
 _FROM_TO = "struct<fromTime:string,toTime:string>"
 _AVAILABILITY = (
     "struct<availability:struct<"
