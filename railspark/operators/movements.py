@@ -51,13 +51,18 @@ def canonicalize_names(df: DataFrame, mapping: DataFrame, col: str = "station_na
     return joined.withColumn(col, F.col("_matched")).drop("_feed_name", "_matched")
 
 
-def build_movements(plan_rows: DataFrame, change_rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Planned stops joined to every change record, with signed delays in minutes."""
+def unnamed_movements(plan_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
+    """Planned stops joined to every change record, with signed delays in minutes and the feed's station names."""
     joined = join_plan_changes(planned_times(plan_rows), changes(change_rows))
     with_delays = joined.withColumn(
         "arrival_delay", delay_minutes("arrival_time_planned", "arrival_time_actual")
     ).withColumn("departure_delay", delay_minutes("departure_time_planned", "departure_time_actual"))
-    return canonicalize_names(with_delays, mapping).select(*MOVEMENT_COLUMNS)
+    return with_delays.select(*MOVEMENT_COLUMNS)
+
+
+def build_movements(plan_rows: DataFrame, change_rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The same with matched catalogue names."""
+    return canonicalize_names(unnamed_movements(plan_rows, change_rows), mapping).select(*MOVEMENT_COLUMNS)
 
 
 def enrich_with_messages(stops: DataFrame, messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.operators import reports
+from railspark.operators import movements, reports
 from railspark.plans import inputs
 from railspark.sources import sinks
 from railspark.workspace import table_path
@@ -23,8 +23,9 @@ def canceled_movements(spark: SparkSession, root: str, hour: datetime | None = N
 
 
 def cancellations_per_hour(spark: SparkSession, root: str, hour: datetime | None = None) -> DataFrame:
-    """Count of cancelled movement rows per stop-id hour."""
-    return reports.cancellations_per_hour(inputs.movements_table(spark, root), hour)
+    """Count of cancelled movement rows per stop-id hour; station names are not needed and not matched."""
+    rows = movements.unnamed_movements(inputs.accepted_plan(spark, root), inputs.accepted_changes(spark, root))
+    return reports.cancellations_per_hour(rows, hour)
 
 
 def station_avg_delay(spark: SparkSession, root: str, station_name: str | None = None) -> DataFrame:
