@@ -4,8 +4,9 @@ A text becomes a TF-IDF vector of its character trigrams (UTF-8 bytes, letters
 lower-cased, anything else a space), scaled to unit length.  Every language
 has several centroids, found by spherical k-means over a bounded sample of
 labelled texts, and a text takes the language of the centroid with the highest
-cosine.  A text with less than half the cosine that every training text has to
-its nearest centroid is rejected: it is in no learned language.
+cosine.  Short texts lie farther from any centroid than long ones, so a text is
+compared with excerpts of its own size: far below the cosine that nearly all
+excerpts of its language reach, it is in no learned language and is rejected.
 """
 
 from __future__ import annotations
@@ -29,6 +30,13 @@ SAMPLE_PER_LANGUAGE = 400
 
 CENTROIDS = 4
 
+#: A limit is this part of the cosine that all excerpts but a share of outliers reach.  Short texts
+#: in a learned language may be one notice or code in unusual words, so the part is well below 1.
+PART, OUTLIERS = 0.3, 0.05
+
+#: Excerpts of one size that a limit needs.
+LEAST_EXCERPTS = 20
+
 #: Label of texts without any letter.
 UNDETERMINED = "und"
 
@@ -50,13 +58,34 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
-def _cluster(vectors: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    """Spherical k-means: ``count`` unit centroids at most, empty clusters left out."""
-    centroids = vectors[rng.permutation(len(vectors))[:count]]
+def _cluster(vectors: np.ndarray, count: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means: sums of ``count`` clusters at most, empty ones left out, and the cluster of each vector."""
+    sums = vectors[rng.permutation(len(vectors))[:count]]
     for _ in range(10):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
-        centroids = _unit(np.array([vectors[nearest == k].sum(axis=0) for k in np.unique(nearest)]))
-    return centroids
+        nearest = np.unique((vectors @ _unit(sums).T).argmax(axis=1), return_inverse=True)[1]
+        sums = np.array([vectors[nearest == k].sum(axis=0) for k in range(nearest.max() + 1)])
+    return sums, nearest
+
+
+def _size(counts: np.ndarray) -> np.ndarray:
+    """Binary logarithm of the distinct trigrams, so that repeated words do not count as length."""
+    return np.log2(np.maximum((counts > 0).sum(axis=-1), 1))
+
+
+def _excerpts(text: str, rng: np.random.Generator) -> np.ndarray:
+    """Trigram counts of a text and of one excerpt of 4, 8, 16 ... characters each."""
+    lengths = [4 << k for k in range(DIMENSIONS.bit_length()) if 4 << k < len(text)]
+    starts = [int(rng.integers(len(text) - n + 1)) for n in lengths]
+    return np.array([trigram_counts(text), *(trigram_counts(text[a : a + n]) for a, n in zip(starts, lengths))])
+
+
+def _limits(sizes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Least cosine for each whole size; one with few excerpts takes that of the next smaller one."""
+    limits = np.zeros(DIMENSIONS.bit_length())
+    for size in range(len(limits)):
+        own = cosines[np.rint(sizes) == size]
+        limits[size] = PART * np.quantile(own, OUTLIERS) if len(own) >= LEAST_EXCERPTS else limits[max(size - 1, 0)]
+    return limits
 
 
 @dataclass
@@ -64,27 +93,36 @@ class LanguageClassifier:
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    least: float
+    limits: dict[str, np.ndarray]
 
     @classmethod
     def fit(cls, texts: list[str], languages: list[str], centroids: int = CENTROIDS, seed: int = 0) -> LanguageClassifier:
         """Learn from labelled texts; without any, all texts are undetermined and only those without letters rejected."""
         order = sorted(range(len(texts)), key=lambda i: (languages[i], texts[i]))
-        labels = np.array([languages[i] for i in order], object)
         counts = np.array([trigram_counts(texts[i]) for i in order]).reshape(-1, DIMENSIONS)
         used = counts.any(axis=1)
-        labels, counts = labels[used], counts[used]
+        order, counts = [i for i, u in zip(order, used) if u], counts[used]
+        labels = np.array([languages[i] for i in order], object)
         idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         vectors, rng = _unit(np.log1p(counts) * idf), np.random.default_rng(seed)
-        found, names = [np.empty((0, DIMENSIONS), np.float32)], []
+        sums, names, cluster = [np.empty((0, DIMENSIONS), np.float32)], [], np.zeros(len(order), int)
         for language in dict.fromkeys(labels):
-            own = _cluster(vectors[labels == language], centroids, rng)
-            found.append(own)
+            own, nearest = _cluster(vectors[labels == language], centroids, rng)
+            cluster[labels == language] = len(names) + nearest
+            sums.append(own)
             names += [language] * len(own)
-        middle = np.concatenate(found)
-        closest = (vectors @ middle.T).max(axis=1) if len(vectors) else np.ones(1)
-        # Short clean texts lie far from any centroid, so the limit is half of what all of them reach.
-        return cls(idf, middle, names, float(closest.min()) / 2)
+        total = np.concatenate(sums)
+        middle = _unit(total)
+        found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for i, vector, k in zip(order, vectors, cluster):
+            parts = _excerpts(texts[i], rng)
+            parts = parts[parts.any(axis=1)]
+            weighted = _unit(np.log1p(parts) * idf)
+            cosines = weighted @ middle.T
+            # A text is no measure for itself: its own cluster counts without it.
+            cosines[:, k] = weighted @ _unit(total[k] - vector)
+            found.setdefault(languages[i], []).append((_size(parts), cosines.max(axis=1)))
+        return cls(idf, middle, names, {x: _limits(*map(np.concatenate, zip(*own))) for x, own in found.items()})
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid (0 to 1), and whether the text is rejected."""
@@ -92,10 +130,12 @@ class LanguageClassifier:
             return UNDETERMINED, 0.0, True
         if not self.languages:
             return UNDETERMINED, 0.0, False
-        cosines = self.centroids @ _unit(np.log1p(trigram_counts(text)) * self.idf)
+        counts = trigram_counts(text)
+        cosines = self.centroids @ _unit(np.log1p(counts) * self.idf)
         best = int(cosines.argmax())
         score = float(min(max(cosines[best], 0.0), 1.0))
-        return self.languages[best], score, score < self.least
+        limits = self.limits[self.languages[best]]
+        return self.languages[best], score, bool(score < np.interp(_size(counts), range(len(limits)), limits))
 
 
 def fit_on(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageClassifier:

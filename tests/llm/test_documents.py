@@ -240,6 +240,18 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_long_texts_of_an_unlearned_language_are_rejected_beside_very_short_clean_ones():
+    """Invented languages in one script; the third shares a few syllables with the first."""
+    kinds = {"aa": "ba di ku lo me na po ru si tu", "bb": "xo zet wik vra yul que"}
+    labelled = [(invented(i, 80, kinds[lang]), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    short = [("Ba.", "aa"), ("Tu si.", "aa"), ("Yul.", "bb"), ("Menaku.", "aa"), ("Osra.", "aa"), ("Vonn.", "bb")]
+    texts, languages = zip(*labelled, *short)
+    classifier = language_id.LanguageClassifier.fit(list(texts), list(languages))
+    assert not any(classifier.predict(t)[2] for t in [*texts, "Di.", "Lo me.", "Vra."])
+    other = "ba di ku gan hesh fil cor jeem tosk wunt plaf ebri"
+    assert all(classifier.predict(invented(i, 300, other))[2] for i in range(200, 220))
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_line_dedup_by_broadcast_and_by_join(docs, rows, keep_first):
     lines = [(r[1] or "").split("\n") for r in rows]
