@@ -6,13 +6,15 @@ seen once, one of keys seen twice.  A key outside the second filter occurs in
 one document only and is never shuffled; the others are counted exactly, by
 128-bit hash, before any line is dropped.
 
-The filters have a fixed size.  When a corpus outgrows them, more unique
-lines are counted needlessly, but the result stays the same.
+The filters grow with the number of lines.  When they outgrow one broadcast,
+the keys are split by their hash and each share has its own filters and its
+own pass over the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,14 @@ from railspark.llm.common import slices, texts
 from railspark.operators.joins import fits_broadcast
 from railspark.workspace import cut_lineage
 
-#: Bits of each filter (4 MB packed) and the parts in which filters are merged.
-FILTER_BITS = 1 << 25
-SEGMENTS = 256
+#: Bits of each filter for a line, at most; half of them at least.
+BITS_PER_LINE = 16
+
+#: Bits of the smallest filter, of the largest (128 MB packed), of what a task unpacks at once, and of the parts merged.
+LEAST_BITS, MOST_BITS, BLOCK_BITS, SEGMENT_BITS = 1 << 16, 1 << 30, 1 << 25, 1 << 17
+
+#: Keys that a task holds before it writes its filters.
+TASK_KEYS = 4_000_000
 
 #: Repeated keys that are broadcast (32 bytes each); beyond, a join drops the lines.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -61,23 +68,38 @@ def _places(low: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return low & (bits - 1), (low >> 32) & (bits - 1)
 
 
-def _task_filters(bits: int):
+def _in_share(keys: np.ndarray, share: int, shares: int) -> np.ndarray:
+    return keys[:, 1].view(np.uint64) % np.uint64(shares) == share
+
+
+def _task_filters(bits: int, share: int, shares: int):
     """Both filters over one task's documents, as packed segments."""
+    size = min(bits, SEGMENT_BITS)
+
+    def filters(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found, counts = np.unique(np.concatenate(keys), return_counts=True)
+        places, again = np.concatenate(_places(found, bits)), np.tile(counts > 1, 2)
+        for start in range(0, bits, BLOCK_BITS):
+            inside = (places >= start) & (places < start + BLOCK_BITS)
+            once, twice = np.zeros((2, min(bits, BLOCK_BITS)), bool)
+            once[places[inside] - start] = True
+            twice[places[inside & again] - start] = True
+            parts = [np.packbits(x).reshape(-1, size // 8) for x in (once, twice)]
+            used = np.flatnonzero(parts[0].any(axis=1))
+            columns = [pa.array([p[i].tobytes() for i in used], pa.binary()) for p in parts]
+            yield pa.record_batch([pa.array(used + start // size, pa.int32()), *columns], ["segment", "once", "twice"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        held, n = [], 0
         for batch in slices(batches, "text"):
-            found, counts = np.unique(_document_keys(batch)[0][:, 0], return_counts=True)
-            a, b = _places(found, bits)
-            again = (counts > 1) | (once[a] & once[b])
-            twice[a[again]] = twice[b[again]] = True
-            once[a] = once[b] = True
-        parts = [np.packbits(x).reshape(SEGMENTS, -1) for x in (once, twice)]
-        used = np.flatnonzero(parts[0].any(axis=1))
-        yield pa.record_batch(
-            [pa.array(used, pa.int32()), *(pa.array([p[i].tobytes() for i in used], pa.binary()) for p in parts)],
-            ["segment", "once", "twice"],
-        )
+            keys = _document_keys(batch)[0]
+            held.append(keys[_in_share(keys, share, shares), 0])
+            n += len(held[-1])
+            if n > TASK_KEYS:
+                yield from filters(held)
+                held, n = [], 0
+        if n:
+            yield from filters(held)
 
     return build
 
@@ -98,37 +120,50 @@ def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     )
 
 
-def seen_twice_filter(docs: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """Bloom filter of the line keys that may occur in two documents or more."""
-    parts = docs.select("text").mapInArrow(_task_filters(bits), "segment int, once binary, twice binary")
+def filter_size(docs: DataFrame) -> tuple[int, int]:
+    """Bits of a filter for the lines of ``docs``, and the shares into which their keys are split."""
+    breaks = F.length("text") - F.length(F.translate("text", "\n", ""))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    bits = max(LEAST_BITS, 1 << max(BITS_PER_LINE * lines, 1).bit_length() - 1)
+    return min(bits, MOST_BITS), max(1, bits // MOST_BITS)
+
+
+def seen_twice_filter(docs: DataFrame, bits: int, share: int = 0, shares: int = 1) -> np.ndarray:
+    """Packed Bloom filter of the line keys of one share that may occur in two documents or more."""
+    parts = docs.select("text").mapInArrow(_task_filters(bits, share, shares), "segment int, once binary, twice binary")
     merged = parts.repartition("segment").mapInArrow(_merge_filters, "segment int, twice binary")
-    packed = np.zeros((SEGMENTS, bits // 8 // SEGMENTS), np.uint8)
+    size = min(bits, SEGMENT_BITS)
+    packed = np.zeros((bits // size, size // 8), np.uint8)
     for row in merged.toLocalIterator():
         packed[row.segment] = np.frombuffer(row.twice, np.uint8)
-    return np.unpackbits(packed.reshape(-1)).view(bool)
+    return packed.reshape(-1)
 
 
-def repeated_lines(docs: DataFrame, min_docs: int = 10, bits: int = FILTER_BITS) -> DataFrame:
-    """Line keys found in at least ``min_docs`` documents: hash halves, documents, first doc_id."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(np.packbits(seen_twice_filter(docs, bits)))
+def _has(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (packed[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def suspected_lines(docs: DataFrame, bits: int, share: int = 0, shares: int = 1) -> DataFrame:
+    """Line keys of one share that pass the filter: hash halves and doc_id, once for each document."""
+    shared = docs.sparkSession.sparkContext.broadcast(seen_twice_filter(docs, bits, share, shares))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = np.unpackbits(shared.value).view(bool)
         for batch in slices(batches, "text"):
             keys, rows = _document_keys(batch)
             a, b = _places(keys[:, 0], bits)
-            hit = twice[a] & twice[b]
+            hit = _in_share(keys, share, shares) & _has(shared.value, a) & _has(shared.value, b)
             ids = batch.column(0).fill_null(LAST).to_numpy(zero_copy_only=False)
             yield pa.record_batch([keys[hit, 0], keys[hit, 1], ids[rows[hit]]], ["low", "high", "doc_id"])
 
-    return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(suspects, "low long, high long, doc_id long")
-        .groupBy("low", "high")
-        .agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("n_docs") >= min_docs)
-    )
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(suspects, "low long, high long, doc_id long")
+
+
+def repeated_lines(docs: DataFrame, min_docs: int = 10, size: tuple[int, int] | None = None) -> DataFrame:
+    """Line keys found in at least ``min_docs`` documents: hash halves, documents, first doc_id."""
+    bits, shares = size or filter_size(docs)
+    found = reduce(DataFrame.union, [suspected_lines(docs, bits, i, shares) for i in range(shares)])
+    counted = found.groupBy("low", "high").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first_doc"))
+    return counted.where(F.col("n_docs") >= min_docs)
 
 
 def _without(lines: list[bytes], drop: np.ndarray) -> bytes:
@@ -150,7 +185,7 @@ def drop_repeated_lines(
     docs: DataFrame,
     min_docs: int = 10,
     keep_first: bool = False,
-    bits: int = FILTER_BITS,
+    bits: int | None = None,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_docs`` documents.
@@ -162,7 +197,7 @@ def drop_repeated_lines(
     last).  A null or empty text is one empty line and comes back as ``""``.
     Empty keys are never dropped.  Each row counts as one document.
     """
-    repeated = cut_lineage(repeated_lines(docs, min_docs, bits))
+    repeated = cut_lineage(repeated_lines(docs, min_docs, bits and (bits, 1)))
     docs = docs.drop("n_lines", "n_dropped")
     schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     if not fits_broadcast(repeated, max_broadcast_keys):

@@ -277,6 +277,21 @@ def test_line_dedup_by_broadcast_and_by_join(docs, rows, keep_first):
         assert Counter((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in found.collect()) == want
 
 
+def test_line_filters_grow_with_the_corpus(spark, docs, monkeypatch):
+    """Unique invented lines stay out of the count at any number; a corpus beyond one filter is split by key."""
+    monkeypatch.setattr(line_dedup, "LEAST_BITS", 1 << 10)
+    for rows in (100, 3000):
+        lines = "array_join(transform(sequence(1, 20), x -> concat('line ', id, ' ', x)), '\\n') text"
+        table = spark.range(rows).selectExpr("id doc_id", lines)
+        bits, shares = line_dedup.filter_size(table)
+        assert shares == 1 and 8 * 20 * rows < bits <= 16 * 20 * rows
+        assert line_dedup.suspected_lines(table, bits).count() < 0.1 * 20 * rows
+    want = sorted(line_dedup.repeated_lines(docs, 2).collect())
+    monkeypatch.setattr(line_dedup, "MOST_BITS", 1 << 8)
+    assert line_dedup.filter_size(docs)[1] > 1
+    assert want and sorted(line_dedup.repeated_lines(docs, 2).collect()) == want
+
+
 OPERATORS = {
     "pieces": lambda d: pieces.piece_digests(d, piece_model()),
     "fingerprints": fingerprints.compare_with_edits,
