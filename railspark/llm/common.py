@@ -14,6 +14,15 @@ from railspark.workspace import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
+PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
+
+
+def terms(text: bytes) -> list[bytes]:
+    """Maximal runs of ASCII letters, digits and all other characters beyond ASCII, A-Z lower-cased."""
+    return text.translate(PLAIN).split()
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table under ``root``: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")

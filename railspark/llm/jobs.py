@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railspark.llm import (
     fingerprints,
+    importance,
     language_id,
     language_model,
+    lexical_search,
     line_dedup,
     mixing,
     near_duplicates,
@@ -29,6 +31,11 @@ def piece_model(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes()
 
 
+def read_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ``benchmark`` table under ``root``: item_id, text."""
+    return spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+
+
 def encode_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again."""
     return pieces.piece_digests(read_documents(spark, root), piece_model(tokenizers))
@@ -77,3 +84,13 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def drop_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the lines that many documents share."""
     return line_dedup.kept_line_digests(read_documents(spark, root))
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.search(read_documents(spark, root), read_benchmark(spark, root))
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by their likeness to the benchmark."""
+    return importance.resample(read_documents(spark, root), read_benchmark(spark, root))
