@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("plan_stops", "change_stops", "station_catalog", "name_overrides")
-
 
 def duckdb_rows(root: str, sql: str, extra: dict | None = None) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` with the landed tables (and any ``extra`` pandas frames) as views."""
+    """Run ``sql`` with all tables under ``root`` (and any ``extra`` pandas frames) as views."""
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for path in Path(root).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     for name, frame in (extra or {}).items():
         con.register(name, frame)
     rel = con.sql(sql)
