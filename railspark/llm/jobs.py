@@ -20,8 +20,10 @@ from railspark.llm import (
     sharding,
     similar_vectors,
     url_filter,
+    warc,
 )
 from railspark.llm.common import read_documents
+from railspark.workspace import run_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -36,6 +38,11 @@ def read_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
 
 
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ``pages`` table under ``root``: page_id, url, html."""
+    return spark.read.parquet(f"{root.rstrip('/')}/pages.parquet")
+
+
 def encode_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again."""
     return pieces.piece_digests(read_documents(spark, root), piece_model(tokenizers))
@@ -53,7 +60,7 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_pages(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block the URL of every page."""
-    return url_filter.judge_urls(spark.read.parquet(f"{root.rstrip('/')}/pages.parquet"))
+    return url_filter.judge_urls(read_pages(spark, root))
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +101,8 @@ def search_documents(spark: SparkSession, root: str) -> DataFrame:
 def resample_documents(spark: SparkSession, root: str) -> DataFrame:
     """A tenth of the longer documents, drawn by their likeness to the benchmark."""
     return importance.resample(read_documents(spark, root), read_benchmark(spark, root))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as the archives that hold it tell it."""
+    return warc.archive_pages(read_pages(spark, root), run_path(spark, "archives"))

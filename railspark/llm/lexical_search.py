@@ -30,6 +30,9 @@ BLOCK_BYTES = 8 << 20
 #: Bytes of vectors in a bucket, and the longest vectors that set the first limits.
 BUCKET_BYTES, FIRST_VECTORS = 1 << 20, 2048
 
+#: Vector entries in a range of vectors, on average, which keeps tasks small however many documents there are.
+RANGE_ENTRIES = 1_000_000
+
 #: Stands for a missing doc_id, which comes last among equal scores.
 LAST = (1 << 63) - 1
 
@@ -168,7 +171,8 @@ def _search(queries: list[tuple[int, np.ndarray]], weights: np.ndarray, limits:
 def _search_block(docs: DataFrame, block: list[tuple[int, list[bytes]]], k: int) -> DataFrame:
     vocabulary = sorted({term for _, own in block for term in own})
     counted = cut_lineage(count_terms(docs, vocabulary).withColumn("row", F.monotonically_increasing_id()))
-    n_docs, n_terms = counted.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    totals = F.count_if(F.col("n") > 0), F.sum("n"), F.sum(F.size("terms"))
+    n_docs, n_terms, entries = (x or 0 for x in counted.agg(*totals).first())
     weights = term_weights(counted, n_docs, len(vocabulary))
     vectors = impact_vectors(counted, n_docs, n_terms)
     places = {term: i for i, term in enumerate(vocabulary)}
@@ -186,7 +190,7 @@ def _search_block(docs: DataFrame, block: list[tuple[int, list[bytes]]], k: int)
         limits[row.query] = row.score
 
     # A given number of ranges keeps all cores busy: the work lies in the search, not in the bytes.
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), entries // RANGE_ENTRIES)
     order = F.desc("length"), F.asc("row")
     ordered = vectors.repartitionByRange(ranges, *order).sortWithinPartitions(*order).select(columns)
     best = ordered.mapInArrow(_search(queries, weights, limits, k), schema)
