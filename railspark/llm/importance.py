@@ -26,6 +26,9 @@ from railspark.workspace import cut_lineage
 
 BUCKETS = 10_000
 
+#: Bytes of texts whose distinct lines are held at once.
+SHARE_BYTES = 8 << 20
+
 #: Distinct words whose buckets a worker remembers before it starts anew.
 MAX_WORDS = 500_000
 
@@ -104,7 +107,7 @@ def count_features(docs: DataFrame, longest: int = 1) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, buckets = np.zeros(BUCKETS, np.int64), WordBuckets()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHARE_BYTES):
             counts += Segments(texts(batch), longest, buckets).bucket_counts()
         used = np.flatnonzero(counts)
         yield pa.record_batch([used, counts[used]], ["bucket", "n"])
@@ -129,7 +132,7 @@ def weigh(docs: DataFrame, target: DataFrame, longest: int = 1) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = WordBuckets()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHARE_BYTES):
             columns = Segments(texts(batch), longest, buckets).per_text(gains)
             yield pa.record_batch([batch.column(0), *columns], ["doc_id", "n_words", "n_features", "weight"])
 

@@ -29,8 +29,11 @@ from railspark.llm.common import slices, texts
 
 SPACE = "▁".encode()
 
-#: Words that a worker remembers before it starts anew.
-MAX_WORDS = 300_000
+#: Bytes of the words that a worker remembers, each with the cost of its place in the memory.
+WORD_BYTES, PLACE_BYTES = 24 << 20, 180
+
+#: Bytes of texts that are encoded together.
+TEXT_BYTES = 1 << 20
 
 
 class CharacterMap:
@@ -65,7 +68,7 @@ class CharacterMap:
     def apply(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The replaced text, and for each of its bytes and its end the place in ``text``."""
         if not self.units:
-            return text, np.arange(len(text) + 1)
+            return text, np.arange(len(text) + 1, dtype=np.int32)
         out, origin, i = [], [], 0
         while i < len(text):
             length, new = self.longest(text, i) or (0, b"")
@@ -102,6 +105,7 @@ class PieceCodec:
         alone = self.decoder.piece_to_id(mark)
         bytes_of_mark = [self.decoder.piece_to_id(f"<0x{b:02X}>") for b in SPACE]
         self.words: dict[bytes, bytes] = {}
+        self.held = 0
         self.alone = [alone] if alone != self.unknown or self.unknown in bytes_of_mark else bytes_of_mark
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
@@ -124,7 +128,9 @@ class PieceCodec:
     def _learn(self, words: list[bytes]) -> None:
         """Merge words into pieces in one call and remember their ids as 32-bit integers."""
         found = self.merger.encode([w[1:].decode() for w in words], num_threads=1)
-        self.words.update((w, array("i", ids).tobytes()) for w, ids in zip(words, found))
+        for word, ids in zip(words, found):
+            coded = self.words[word] = array("i", ids).tobytes()
+            self.held += len(word) + len(coded) + PLACE_BYTES
         self.words[b" "] = array("i", self.alone).tobytes()
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,10 +142,11 @@ class PieceCodec:
         normalised = [self.normalise(text) for text in contents]
         words = [re.findall(rb" *[^ ]+| +", new) for new, _ in normalised]
         distinct = set(chain.from_iterable(words))
+        if self.held > WORD_BYTES:
+            # Words of these texts are likely to come again; all others are forgotten.
+            self.words = {w: self.words[w] for w in distinct if w in self.words}
+            self.held = sum(len(w) + len(ids) + PLACE_BYTES for w, ids in self.words.items())
         missing = distinct.difference(self.words)
-        if len(self.words) + len(missing) > MAX_WORDS:
-            self.words.clear()
-            missing = distinct
         if missing:
             self._learn(list(missing))
         return [self._project(*text, own) for text, own in zip(normalised, words)]
@@ -185,7 +192,7 @@ def encode_documents(docs: DataFrame, model: bytes, decode: bool = False) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", TEXT_BYTES):
             coded, contents = [], texts(batch)
             for text, (ids, starts, ends) in zip(contents, codec.encode_all(contents)):
                 size = np.int32(len(text))
