@@ -84,21 +84,3 @@ def token_set_score(a: Tokens, b: Tokens, floor: float = -1.0) -> float:
 def token_set_ratio(a: str, b: str) -> float:
     """Score two raw names from 0 to 100."""
     return token_set_score(Tokens.of(a), Tokens.of(b))
-
-
-def top_k(name: str, entries: list[tuple[int, Tokens]], k: int) -> list[tuple[int, str, float]]:
-    """The ``k`` best entries for ``name``: score descending, then position ascending.
-
-    ``entries`` are ``(position, Tokens)`` pairs in ascending position, so a
-    later entry must strictly beat the current k-th to enter.
-    """
-    me = Tokens.of(name)
-    best: list[tuple[float, int, str]] = []
-    for pos, cand in entries:
-        floor = best[-1][0] if len(best) == k else -1.0
-        score = token_set_score(me, cand, floor)
-        if len(best) < k or score > floor:
-            best.append((score, pos, cand.name))
-            best.sort(key=lambda t: (-t[0], t[1]))
-            del best[k:]
-    return [(pos, nm, score) for score, pos, nm in best]

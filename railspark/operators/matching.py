@@ -5,14 +5,10 @@ transliteration, trailing spaces, Unicode form).  Each distinct feed name is
 mapped to one catalogue name: a manual override wins; otherwise the catalogue
 entry with the best token-set similarity, ties going to the earliest entry.
 
-Scoring every distinct name against every catalogue entry is inherent to an
-exact best match, so the work is organised to keep it distributed and never
-to materialise the pairs: the catalogue is cut into chunks of bounded size,
-each chunk travels as one row holding its entries, and every (name, chunk)
-row is scored inside a ``mapInPandas`` task that emits only that chunk's top
-``k``.  A final window over the few candidates per name picks the winners.
-Few chunks are broadcast after a size check; many chunks are joined with a
-salted shuffle so the names of one chunk spread over many tasks.
+The catalogue is small next to the feeds.  It is read in blocks of bounded size;
+each block becomes an inverted index that travels to the tasks, which look up
+their share of the names (see :mod:`railspark.functions.name_index`).  Neither
+catalogue entries nor pairs are shuffled.
 """
 
 from __future__ import annotations
@@ -24,17 +20,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.functions import similarity
-from railspark.functions.similarity import Tokens, top_k
-from railspark.operators.joins import broadcast_limit
+from railspark.functions import name_index, similarity
+from railspark.functions.name_index import NameIndex
 from railspark.workspace import cut_lineage
 
 # The scoring code travels to the Python workers inside the task, so
 # executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(similarity)
+cloudpickle.register_pickle_by_value(name_index)
 
-CHUNK_SIZE = 2048
-MAX_BROADCAST_CHUNKS = 64
+#: Catalogue entries that are indexed and sent to the tasks at a time.
+BLOCK_SIZE = 100_000
 
 CANDIDATE_SCHEMA = (
     "xml_station_name string, catalog_pos bigint, matched_station string, similarity_score double"
@@ -69,77 +65,40 @@ def dangling_override_targets(overrides: DataFrame, catalog: DataFrame) -> DataF
     )
 
 
-def _score_partitions(k: int):
-    tokens_of, best_of = Tokens.of, top_k
+def catalog_blocks(catalog: DataFrame, block_size: int = BLOCK_SIZE) -> Iterator[NameIndex]:
+    """Indexes of at most ``block_size`` catalogue entries each."""
+    entries = []
+    for row in catalog.select("catalog_pos", "name").toLocalIterator():
+        entries.append((row.catalog_pos, row.name))
+        if len(entries) == block_size:
+            yield NameIndex(entries)
+            entries = []
+    if entries:
+        yield NameIndex(entries)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prepared: dict[int, list[tuple[int, Tokens]]] = {}
+
+def _look_up(index: NameIndex, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for name, chunk_id, entries in zip(
-                batch["xml_station_name"], batch["chunk_id"], batch["entries"]
-            ):
-                cands = prepared.get(chunk_id)
-                if cands is None:
-                    cands = [(int(e["catalog_pos"]), tokens_of(e["name"])) for e in entries]
-                    cands.sort(key=lambda t: t[0])
-                    prepared[chunk_id] = cands
-                for pos, matched, score in best_of(name, cands, k):
-                    out.append((name, pos, matched, score))
-            yield pd.DataFrame(
-                out,
-                columns=["xml_station_name", "catalog_pos", "matched_station", "similarity_score"],
-            )
-
-    return score
-
-
-def catalog_chunks(catalog: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The catalogue as rows of at most ``chunk_size`` entries each."""
-    return (
-        catalog.select(
-            F.floor(F.col("catalog_pos") / F.lit(chunk_size)).alias("chunk_id"),
-            F.struct("catalog_pos", "name").alias("entry"),
-        )
-        .groupBy("chunk_id")
-        .agg(F.collect_list("entry").alias("entries"))
-    )
+            found = [(name, *match) for name in batch["xml_station_name"] for match in index.top_k(name, k)]
+            yield pd.DataFrame(found, columns=["xml_station_name", "catalog_pos", "matched_station", "similarity_score"])
+
+    return run
 
 
-def match_candidates(
-    names: DataFrame, catalog: DataFrame, k: int = 3, chunk_size: int = CHUNK_SIZE
-) -> DataFrame:
-    """The ``k`` best catalogue entries per feed name, ranked from 1.
+def match_candidates(names: DataFrame, catalog: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The ``k`` best catalogue entries per distinct feed name, ranked from 1.
 
-    Ranking is by score descending, then catalogue position ascending.
+    Ranking is by score descending, then catalogue position ascending.  An
+    empty catalogue matches nothing.
     """
     spark = names.sparkSession
-    chunks = cut_lineage(catalog_chunks(catalog, chunk_size))
-    n_chunks, last_chunk = chunks.agg(F.count(F.lit(1)), F.max("chunk_id")).first()
-    if n_chunks == 0:
-        empty = "xml_station_name string, rank int, matched_station string, "
-        return spark.createDataFrame([], empty + "catalog_pos bigint, similarity_score double")
-    # Catalogue positions are list positions 0..n-1, so chunk ids are dense.
-    replicated = names.select(
-        "xml_station_name",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last_chunk).cast("bigint"))).alias(
-            "chunk_id"
-        ),
-    )
-    if n_chunks <= min(MAX_BROADCAST_CHUNKS, broadcast_limit(names)):
-        work = replicated.join(F.broadcast(chunks), "chunk_id")
-    else:
-        salts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n_chunks)
-        salt_ids = F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))
-        work = (
-            replicated.withColumn("salt", F.pmod(F.xxhash64("xml_station_name"), F.lit(salts)))
-            .join(chunks.withColumn("salt", F.explode(salt_ids)), ["chunk_id", "salt"])
-            .drop("salt")
-        )
-    work = work.repartition("xml_station_name", "chunk_id")
-    scored = work.select("xml_station_name", "chunk_id", "entries").mapInPandas(
-        _score_partitions(k), CANDIDATE_SCHEMA
-    )
+    # Looking up takes time, not memory: a given number of parts keeps all cores busy.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = cut_lineage(names.select("xml_station_name").repartition(parts, "xml_station_name"))
+    scored = spark.createDataFrame([], CANDIDATE_SCHEMA)
+    for index in catalog_blocks(catalog, block_size):
+        scored = scored.unionByName(names.mapInPandas(_look_up(index, k), CANDIDATE_SCHEMA))
     rank = F.row_number().over(
         Window.partitionBy("xml_station_name").orderBy(
             F.col("similarity_score").desc(), F.col("catalog_pos").asc()

@@ -7,7 +7,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from railspark.functions.similarity import lcs_length, token_set_ratio
+from railspark.functions.name_index import NameIndex
+from railspark.functions.similarity import Tokens, lcs_length, token_set_ratio
 from railspark.operators import matching
 
 
@@ -65,11 +66,37 @@ def _brute_top(names, catalog, k):
     return out
 
 
+short_names = st.text(alphabet="abcAß -", max_size=16)
+
+
+@settings(max_examples=300, deadline=None)
+@given(short_names, st.lists(short_names, max_size=12), st.integers(1, 4))
+def test_index_bounds_every_score_and_finds_the_best(name, catalog, k):
+    entries = list(enumerate(catalog))
+    index = NameIndex(entries[::-1])
+    for bound, other in zip(index.bounds(Tokens.of(name)), catalog):
+        assert bound >= token_set_ratio(name, other)
+    want = [(pos, c) for c, pos, _ in _brute_top([name], entries, k)[name]]
+    assert [(pos, c) for pos, c, _ in index.top_k(name, k)] == want
+
+
+def test_index_scores_few_of_the_pairs(spark, data_root):
+    from railspark.plans import inputs
+    from railspark.sources import tables
+
+    root = f"{data_root}/sf0.1"
+    names = [r.xml_station_name for r in matching.feed_names(inputs.accepted_plan(spark, root)).collect()]
+    (index,) = matching.catalog_blocks(tables.station_catalog(spark, root))
+    for name in names:
+        index.top_k(name, 1)
+    assert index.scored < 0.1 * len(names) * len(index.names)
+
+
 def _catalog_frame(spark, catalog):
     return spark.createDataFrame(catalog, "catalog_pos bigint, name string")
 
 
-def test_candidates_match_brute_force_with_ties_and_chunks(spark, monkeypatch):
+def test_candidates_match_brute_force_with_ties_and_blocks(spark):
     rng = random.Random(7)
     words = ["Alpha", "Nord", "Süd", "Bf", "Markt", "Beta", "alpha", "Gamma", "Hbf", "Ost"]
     catalog = [(i, " ".join(rng.sample(words, rng.randint(1, 3)))) for i in range(23)]
@@ -77,15 +104,14 @@ def test_candidates_match_brute_force_with_ties_and_chunks(spark, monkeypatch):
     names = ["Berlin Alpha", "Alpha Nord", "Beta-Markt", "ALPHA", "GMA", "Ost Hbf ", "x"]
     expected = _brute_top(names, catalog, 3)
     names_df = spark.createDataFrame([(n,) for n in names], "xml_station_name string")
-    for chunk_size, max_chunks in [(2048, 64), (4, 64), (4, 1)]:
-        monkeypatch.setattr(matching, "MAX_BROADCAST_CHUNKS", max_chunks)
-        got = matching.match_candidates(names_df, _catalog_frame(spark, catalog), k=3, chunk_size=chunk_size)
+    for block_size in (100, 4):
+        got = matching.match_candidates(names_df, _catalog_frame(spark, catalog), k=3, block_size=block_size)
         rows = {}
         for r in got.orderBy("xml_station_name", "rank").collect():
             rows.setdefault(r.xml_station_name, []).append((r.matched_station, r.catalog_pos, r.similarity_score))
         assert rows.keys() == expected.keys()
         for n in names:
-            assert [(c, p) for c, p, _ in rows[n]] == [(c, p) for c, p, _ in expected[n]], (chunk_size, n)
+            assert [(c, p) for c, p, _ in rows[n]] == [(c, p) for c, p, _ in expected[n]], (block_size, n)
             assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(rows[n], expected[n]))
 
 
