@@ -258,3 +258,64 @@ def pagerank(
         if delta >= last:
             raise ArithmeticError(f"ranks did not converge: they still change by {delta}, more than {tol}")
         last = delta
+
+
+def spanning_forest(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Breadth-first trees from the given ``station`` rows: (station, parent, depth), a root having no parent."""
+    net = _Side.of(links.select("src", "dst"))
+    frontier = roots.select("station", F.lit(None).cast("string").alias("parent"), F.lit(0).alias("depth"))
+    tree, step = cut_lineage(frontier), 0
+    frontier = tree
+    while True:
+        step += 1
+        frontier = _materialise(
+            frontier.select(F.col("station").alias("src"))
+            .join(net.rhs(), "src")
+            .join(net.rhs(tree.select(F.col("station").alias("dst"))), "dst", "left_anti")
+            .groupBy(F.col("dst").alias("station"))
+            .agg(F.min("src").alias("parent"), F.lit(step).alias("depth")),
+            step,
+        )
+        if frontier.isEmpty():
+            return tree
+        tree = _materialise(tree.unionByName(frontier), step)
+
+
+def critical_links(edges: DataFrame) -> DataFrame:
+    """Links whose closure cuts stations off, with the size of the smaller part they leave.
+
+    Every component gets a breadth-first tree.  A link of the tree is critical
+    exactly if no other link leads out of the part below it.  So the other
+    links climb the trees from the deepest level up, both ends at a time,
+    until their ends meet; each tree link that they pass has a way around it.
+    Ends that meet on their way go on as one, so the climbing links only get
+    fewer.  The result is exact, and the loop runs once per level.
+    """
+    links = cut_lineage(edges.where("src <> dst").select("src", "dst").distinct())
+    parts = cut_lineage(connected_components(links))
+    tree = spanning_forest(links, parts.where("station = component").select("station"))
+    tree_links = tree.where("parent is not null").select(
+        F.least("station", "parent").alias("a"), F.greatest("station", "parent").alias("b")
+    )
+    climbing = cut_lineage(links.where("src < dst").toDF("a", "b").join(tree_links, ["a", "b"], "left_anti"))
+    below = edges.sparkSession.createDataFrame([], "station string, below bigint")
+    found = edges.sparkSession.createDataFrame([], "station string, parent string, n bigint, passed boolean")
+    for depth in range(tree.agg(F.max("depth")).first()[0] or 0, 0, -1):
+        level = tree.where(F.col("depth") == depth).select("station", "parent")
+        moves = climbing.join(level.toDF("a", "up_a"), "a", "left").join(level.toDF("b", "up_b"), "b", "left")
+        ends = F.explode(F.array(F.when(F.col("up_a").isNotNull(), F.col("a")), F.when(F.col("up_b").isNotNull(), F.col("b"))))
+        passed = moves.select(ends.alias("station")).dropna().distinct().withColumn("passed", F.lit(True))
+        stations = cut_lineage(
+            level.join(below, "station", "left")
+            .join(passed, "station", "left")
+            .select("station", "parent", (1 + F.coalesce("below", F.lit(0))).alias("n"), F.coalesce("passed", F.lit(False)).alias("passed"))
+        )
+        found = found.unionByName(stations.where("not passed"))
+        below = stations.groupBy(F.col("parent").alias("station")).agg(F.sum("n").alias("below"))
+        x, y = F.coalesce("up_a", "a"), F.coalesce("up_b", "b")
+        climbing = cut_lineage(moves.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).where("a <> b").distinct())
+    return found.join(parts, "station").select(
+        F.least("station", "parent").alias("station_a"),
+        F.greatest("station", "parent").alias("station_b"),
+        F.least("n", F.col("size") - F.col("n")).alias("cut_off"),
+    )

@@ -81,6 +81,11 @@ def station_centrality_rank(spark: SparkSession, root: str) -> DataFrame:
     return network.pagerank(network.network_edges(inputs.accepted_plan(spark, root)))
 
 
+def critical_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links of the planned-path network without which some stations are cut off."""
+    return network.critical_links(network.network_edges(inputs.accepted_plan(spark, root)))
+
+
 # DuckDB statements of the results (over the landed tables as views) --------------------------------------------
 
 SQL_EDGES = """

@@ -117,3 +117,43 @@ def test_route_on_landed_network(spark, small):
     row = network.shortest_route(edges, source, far).first()
     assert row.path == _smallest_path(adj, source, far)
     assert row.hops == dist[far]
+
+
+def _without(edges: set, link: tuple, start: str) -> set:
+    """Stations reachable from ``start`` when one link is closed."""
+    seen, todo = {start}, [start]
+    while todo:
+        here = todo.pop()
+        for a, b in edges:
+            if a == here and b not in seen and {a, b} != set(link):
+                seen.add(b)
+                todo.append(b)
+    return seen
+
+
+def _critical(edges: set) -> set:
+    found = set()
+    for a, b in edges:
+        if a < b:
+            left = _without(edges, (a, b), a)
+            if b not in left:
+                found.add((a, b, min(len(left), len(_without(edges, (a, b), b)))))
+    return found
+
+
+def test_critical_links_equal_closing_each_link(spark, small):
+    import random
+
+    from railspark.plans import network as jobs
+
+    rng = random.Random(5)
+    names = ["", "Ä", *(f"n{i}" for i in range(30))]
+    links = [(rng.choice(names), rng.choice(names)) for _ in range(30)]
+    links += [("p1", "p2"), ("p2", "p3"), ("p3", "p4"), ("q", "q"), ("r1", "r2"), ("r2", "r3"), ("r3", "r1"), ("r3", "r4")]
+    edges = {pair for a, b in links for pair in ((a, b), (b, a))}
+    frame = spark.createDataFrame(sorted(edges), "src string, dst string")
+    rows = network.critical_links(frame).collect()
+    assert len(rows) == len(set(rows)) and set(map(tuple, rows)) == _critical(edges)
+    assert network.critical_links(frame.limit(0)).count() == 0
+    own = {tuple(r) for r in jobs.station_network_edges(spark, small).collect()}
+    assert set(map(tuple, jobs.critical_links(spark, small).collect())) == _critical(own)
