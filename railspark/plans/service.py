@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.operators import journeys, service, status
+from railspark.operators import journeys, service, status, summaries
 from railspark.plans import inputs
+from railspark.sources.sinks import write_table_replace
+from railspark.workspace import table_path
 
 
 def _stops(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +49,19 @@ def platform_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return service.platform_occupancy(_planned_stops(spark, root))
 
 
+def delay_summary_for_period(
+    spark: SparkSession, root: str, first_day: date = date(2026, 3, 30), last_day: date = date(2026, 4, 5)
+) -> DataFrame:
+    """Replace the stored daily summaries and answer a period from them alone.
+
+    Later periods need no new summaries: read the table ``daily_delay_summaries``
+    and use :func:`railspark.operators.summaries.delay_summary_for_period`.
+    """
+    daily = summaries.daily_delay_summaries(_stops(spark, root)).repartitionByRange("day", "eva")
+    stored = write_table_replace(daily, table_path(spark, "daily_delay_summaries"))
+    return summaries.delay_summary_for_period(stored, first_day, last_day)
+
+
 # DuckDB statements of the results (over the landed tables as views) --------------------------------------------
 
 _CT = inputs.sql_compact_time
@@ -69,6 +84,11 @@ PLANNED_RIDES_SQL = _WITH + """
 SELECT DISTINCT from_eva, leaves, to_eva, arrives FROM rides
 WHERE from_eva IS NOT NULL AND to_eva IS NOT NULL AND leaves <= arrives"""
 
+#: Every measured arrival, for checking summaries against it.
+MEASURED_ARRIVALS_SQL = _WITH + """
+SELECT eva, planned_arrival::DATE AS day, arrival_delay, nullif(trip, '') AS trip FROM stops
+WHERE arrival_delay IS NOT NULL AND NOT arrival_canceled AND eva IS NOT NULL"""
+
 SLOW_SECTIONS_SQL = _WITH + """,
 runs AS (
   SELECT from_eva, to_eva, date_diff('minute', leaves, arrives) AS p, date_diff('minute', left_at, arrived_at) AS a
