@@ -112,6 +112,11 @@ MESSAGES = (
     "snapshot_range string, snapshot_time string"
 )
 
+ENRICHED_STOPS = (
+    SNAPSHOT_STOPS + ", message_id string, message_code string, message_type string, "
+    "message_category string, message_timestamp string"
+)
+
 STOP_STATUS = (
     "stop_id string, station string, snapshot_time string, arrival_time_actual string, "
     "departure_time_actual string, arrival_canceled boolean, departure_canceled boolean, "

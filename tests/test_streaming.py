@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import diff, duckdb_rows
+from railspark import schemas
 from railspark.plans import ingest, outcomes
 from railspark.sources import tables
 from railspark.streaming import jobs
@@ -63,3 +64,24 @@ def test_stream_pieces_restart(spark, small, workdir, name):
     # Restarting with nothing new changes nothing.
     again = job(spark, inbox, workdir=state, max_files_per_trigger=1)
     assert not diff(again.collect(), expected)
+
+
+def test_complete_folders_are_final_while_the_stream_goes_on(spark, small, workdir):
+    inbox, state = f"{workdir}/inbox", f"{workdir}/state"
+    folder = F.split("file_path", "/")[2]
+    rows = {name: tables.read_table(spark, small, name) for name in ("plan_stops", "change_stops")}
+    expected = duckdb_rows(small, ingest.ENRICH_STOPS_WITH_MESSAGES_SQL)[1]
+    cuts = ["", "2603271200", "2604011200", "9"]
+    stored: list = []
+    for begin, end in zip(cuts, cuts[1:]):
+        for name, table in rows.items():
+            _land(spark, table.where((folder >= begin) & (folder < end)), f"{inbox}/{name}.parquet", 1)
+        result = jobs.stream_enriched_stops(spark, inbox, state, 1, lateness_hours=6)
+        final = spark.read.schema(schemas.ENRICHED_STOPS).parquet(f"{state}/final").select(result.columns).collect()
+        # What was stored before is never revised, and stops without messages are there.
+        assert set(stored) <= set(final) and any(r.message_id is None for r in final)
+        stored = final
+        newest = min(t.where((folder >= begin) & (folder < end)).agg(F.max(folder)).first()[0] for t in rows.values())
+        limit = jobs._earlier(newest, 6)
+        assert not diff(final, [r for r in expected if r[9] < limit])
+        assert not diff(result.collect(), [r for r in expected if r[9] < end])
