@@ -100,8 +100,8 @@ def status_history(change_rows: DataFrame) -> DataFrame:
     )
 
 
-def plan_outcome_rows(plan_rows: DataFrame) -> DataFrame:
-    """Per accepted plan row: the planned side of a stop outcome plus its ordering keys."""
+def plan_outcome_rows(plan_rows: DataFrame, *more: Column) -> DataFrame:
+    """Per accepted plan row: the planned side of a stop outcome plus its ordering keys and ``more`` columns."""
     tl, ar, dp = first("s.tl"), first("s.ar"), first("s.dp")
     return plan_rows.where(F.col("s.id").isNotNull()).select(
         F.col("s.id").alias("stop_id"),
@@ -114,6 +114,7 @@ def plan_outcome_rows(plan_rows: DataFrame) -> DataFrame:
         compact_time(attr(ar, "pt")).alias("planned_arrival"),
         compact_time(attr(dp, "pt")).alias("planned_departure"),
         F.coalesce(attr(dp, "pp"), attr(ar, "pp")).alias("planned_platform"),
+        *more,
     )
 
 

@@ -97,6 +97,7 @@ TABLES = {
     "change_stops": CHANGE_STOPS,
     "station_catalog": STATION_CATALOG,
     "name_overrides": NAME_OVERRIDES,
+    "raw_files": RAW_FILES,
 }
 
 # Output schemas shared by batch and streaming jobs.

@@ -9,7 +9,7 @@ from frames import diff, duckdb_rows
 from railspark import schemas
 from railspark.plans import ingest, outcomes
 from railspark.sources import tables
-from railspark.streaming import jobs
+from railspark.streaming import board, jobs
 
 CASES = {
     "stream_change_messages": (jobs.stream_change_messages, ingest.LOAD_CHANGE_MESSAGES_SQL),
@@ -85,3 +85,33 @@ def test_complete_folders_are_final_while_the_stream_goes_on(spark, small, workd
         limit = jobs._earlier(newest, 6)
         assert not diff(final, [r for r in expected if r[9] < limit])
         assert not diff(result.collect(), [r for r in expected if r[9] < end])
+
+
+def test_a_batch_reads_the_days_that_it_touches(spark, workdir, capsys):
+    staged = jobs.StagedStops(spark, workdir, {"rows": "stop_id string, file_path string, batch_id bigint"})
+    for batch_id, day in enumerate(["260324", "260325", "260326"]):
+        rows = [(f"7-{day}0700-{i}", f"f{batch_id}{i % 2}") for i in range(4)]
+        staged.write("rows", spark.createDataFrame(rows, "stop_id string, file_path string"), batch_id)
+    touched, days = staged.touched(spark.createDataFrame([("7-2603250700-9",)], "stop_id string"), spark.createDataFrame([("f20",)], "file_path string"))
+    assert sorted(days) == ["260325", "260326"] and touched.count() == 3
+    staged.read("rows", ["260325"]).explain()
+    (filters,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    assert "trip_day" in filters.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_departure_board_follows_files_in_any_order(spark, data_root, workdir):
+    from railspark.plans import landing
+
+    root, inbox, state = f"{data_root}/sf0.01", f"{workdir}/inbox", f"{workdir}/state"
+    files = tables.read_table(spark, root, "raw_files")
+    landing._land(files, f"{workdir}/landed")
+    for turn in (2, 0, 1):
+        part = files.where(F.pmod(F.xxhash64("file_path"), F.lit(3)) == turn)
+        part.coalesce(1).write.mode("append").parquet(f"{inbox}/raw_files.parquet")
+        result = board.stream_departure_board(spark, inbox, state)
+    columns, expected = duckdb_rows(f"{workdir}/landed", board.DEPARTURE_BOARD_SQL)
+    assert result.columns == columns and expected
+    assert not diff(result.collect(), expected)
+    assert not diff(board.stream_departure_board(spark, inbox, state).collect(), expected)
+    rejected = spark.read.parquet(f"{workdir}/landed/rejected_files.parquet").select("feed", "file_path")
+    assert sorted(board.rejected_documents(spark, state).collect()) == sorted(rejected.collect()) != []
