@@ -1,13 +1,19 @@
 """Score texts with a log-bilinear language model.
 
-The model predicts a token from the one before it.  The most frequent words
-are predicted themselves, every other word by its class (a hash of its last
-three bytes) and then by its count within the class, so the probabilities of
-one context add up over the whole vocabulary.  Word counts and the counts of
-neighbouring tokens are taken over all training documents; the second are a
-matrix of fixed size, from which numpy fits the embeddings on the Spark driver
-by noise-contrastive estimation.  Products of whole matrices then give the
-normalised log-probability of every token after every other.
+The model predicts a token from the one before it.  Word counts and the counts
+of neighbouring tokens are taken over all training documents.  The embeddings
+are fitted by noise-contrastive estimation in numpy, in two steps:
+
+- The core holds the most frequent words and 512 classes that stand for all
+  others (a hash of a word's last three bytes).  Its neighbour counts are a
+  matrix of fixed size, fitted on the Spark driver.
+- Every further word of the vocabulary gets embeddings of its own against those
+  of the core, in Spark tasks, from its aggregated neighbour counts.
+
+The vocabulary grows with the square root of the corpus, so that normalising
+every word against every other costs a fixed time per token.  A rarer word is
+predicted by its class and then by its count within the class, and the
+probabilities after one token add up over all words.
 """
 
 from __future__ import annotations
@@ -29,9 +35,15 @@ from railspark.workspace import cut_lineage
 TOKENS, CLASSES = 2048, 512
 FIRST_CLASS = TOKENS - CLASSES
 
-#: Words whose counts every worker holds; the counts of all others are joined.
+#: Words with embeddings of their own, times the square root of the number of training tokens.
+VOCABULARY_GROWTH = 4
+
+#: Words whose counts every worker holds, at least; the counts of all others are joined.
 HELD_WORDS = 200_000
 
+#: Noise samples for each real token.
+NOISE = 10
+
 #: Added to every count, also to that of the one unseen word.
 PRIOR = 0.1
 
@@ -83,52 +95,70 @@ def frequent_words(words: DataFrame, most: int) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their token ids and counts, and the totals of all words."""
+    """Frequent words with their counts, core tokens and full tokens, and the totals of all words.
+
+    Full tokens are the core's, followed by the further words with embeddings.
+    ``core_mass`` and ``class_mass`` are what each class counts with and
+    without those further words.
+    """
 
     places: dict[bytes, int]
+    core_ids: np.ndarray
     ids: np.ndarray
     counts: np.ndarray
     ends: int
     total: int
     distinct: int
+    core_mass: np.ndarray
     class_mass: np.ndarray
 
     @classmethod
     def of(cls, words: DataFrame, ends: int) -> Vocabulary:
-        frequent = sorted(frequent_words(words, HELD_WORDS).collect(), key=lambda r: (-r.n, r.word))
-        listed = [bytes(r.word) for r in frequent]
-        ids = np.array([i + 1 if i + 1 < FIRST_CLASS else word_class(w) for i, w in enumerate(listed)], np.int32)
-        counts = np.array([r.n for r in frequent], np.int64)
         number = F.crc32(F.substring("word", -3, 3)) % CLASSES
-        mass = np.full(TOKENS, PRIOR)
-        total, distinct = ends, int(ends > 0)
+        core_mass, total, distinct = np.full(TOKENS, PRIOR), ends, int(ends > 0)
         for row in words.groupBy(number.alias("class")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
-            mass[FIRST_CLASS + row["class"]] += row.n + PRIOR * row.kinds
+            core_mass[FIRST_CLASS + row["class"]] += row.n + PRIOR * row.kinds
             total, distinct = total + row.n, distinct + row.kinds
-        for word, n in zip(listed[: FIRST_CLASS - 1], counts.tolist()):
-            mass[word_class(word)] -= n + PRIOR
-        return cls(dict(zip(listed, range(len(listed)))), ids, counts, ends, total, distinct, mass)
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Token ids with the end, places among the held words (-1: not held), and the other words."""
+        embedded = max(FIRST_CLASS - 1, round(VOCABULARY_GROWTH * total**0.5))
+        frequent = sorted(frequent_words(words, max(HELD_WORDS, embedded)).collect(), key=lambda r: (-r.n, r.word))
+        listed = [bytes(r.word) for r in frequent]
+        counts, rank = np.array([r.n for r in frequent], np.int64), np.arange(len(listed))
+        classes = np.array([word_class(w) for w in listed], np.int64)
+        in_core, further = rank < FIRST_CLASS - 1, (rank >= FIRST_CLASS - 1) & (rank < embedded)
+        core_ids = np.where(in_core, rank + 1, classes)
+        ids = np.where(further, TOKENS + rank - (FIRST_CLASS - 1), core_ids)
+        np.subtract.at(core_mass, classes[in_core], counts[in_core] + PRIOR)
+        class_mass = core_mass.copy()
+        np.subtract.at(class_mass, classes[further], counts[further] + PRIOR)
+        return cls(dict(zip(listed, rank.tolist())), core_ids, ids, counts, ends, total, distinct, core_mass, class_mass)
+
+    @property
+    def size(self) -> int:
+        return max(TOKENS, int(self.ids.max(initial=0)) + 1)
+
+    def further_words(self) -> np.ndarray:
+        """Places of the words with embeddings outside the core, in the order of their full tokens."""
+        return np.flatnonzero(self.ids >= TOKENS)
+
+    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Core and full tokens with the end, places among the held words (-1: not held), and the other words."""
         words = tokens(text)
         places = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
         other = np.flatnonzero(places < 0)
         rare = [words[i] for i in other.tolist()]
-        ids = self.ids[places] if len(self.ids) else np.zeros(len(words), np.int32)
-        ids[other] = [word_class(w) for w in rare]
-        return np.append(ids, np.int32(0)), places, rare
+        core, full = (np.append(ids, 0)[np.append(places, -1)] for ids in (self.core_ids, self.ids))
+        core[other] = full[other] = [word_class(w) for w in rare]
+        return core, full, places, rare
 
 
 def count_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """How often each token follows each other; the start of a text counts as an end before it."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(TOKENS * TOKENS, np.int64)
         for batch in slices(batches, "text"):
-            ids = [np.r_[0, shared.value.encode(t)[0]] for t in texts(batch)]
-            pairs = np.concatenate([x[:-1].astype(np.int64) * TOKENS + x[1:] for x in ids])
+            ids = [np.r_[0, vocabulary.encode(t)[0]] for t in texts(batch)]
+            pairs = np.concatenate([x[:-1] * TOKENS + x[1:] for x in ids])
             seen += np.bincount(pairs, minlength=len(seen))
         rows = seen.reshape(TOKENS, TOKENS)
         used = np.flatnonzero(rows.any(axis=1))
@@ -150,9 +180,9 @@ def count_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def fit_log_bilinear(
-    follows: np.ndarray, dimensions: int = 48, noise: int = 10, epochs: int = 40, batch: int = 128, rate: float = 0.02, seed: int = 0
-) -> np.ndarray:
-    """Fit the model to neighbour counts; returns log10 P(next | token) for all pairs.
+    follows: np.ndarray, dimensions: int = 48, noise: int = NOISE, epochs: int = 40, batch: int = 128, rate: float = 0.02, seed: int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit the core to its neighbour counts; returns the embeddings of contexts and targets, and the targets' biases.
 
     A token is told from ``noise`` times as many draws of the unigram
     distribution.  The expected loss over all draws is used, so that no
@@ -186,12 +216,142 @@ def fit_log_bilinear(
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient * gradient - square)
                 value += pace * mean / (np.sqrt(square) + 1e-8)
-    table = np.empty((size, size), np.float32)
-    for start in range(0, size, 256):
-        scores = context[start : start + 256] @ target.T + bias
-        scores -= scores.max(axis=1, keepdims=True)
-        table[start : start + 256] = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
-    return table
+    return context, target, bias
+
+
+def further_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Core tokens after and before every further word: (word, before, near, n), summed over all documents."""
+
+    def summed(keys: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(keys), return_counts=True)
+        word, near = found // (2 * TOKENS), found % TOKENS
+        return pa.record_batch([word, found // TOKENS % 2 == 1, near, n], ["word", "before", "near", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, held = [np.empty(0, np.int64)], 0
+        for batch in slices(batches, "text"):
+            for text in texts(batch):
+                core, full, *_ = vocabulary.encode(text)
+                core, full = np.append(0, core), np.append(0, full)
+                first, second = np.flatnonzero(full[:-1] >= TOKENS), np.flatnonzero(full[1:] >= TOKENS)
+                keys += [full[first] * 2 * TOKENS + core[first + 1], (full[second + 1] * 2 + 1) * TOKENS + core[second]]
+                held += len(first) + len(second)
+            if held > 2_000_000:
+                yield summed(keys)
+                keys, held = [np.empty(0, np.int64)], 0
+        yield summed(keys)
+
+    pairs = docs.select("text").mapInArrow(run, "word long, before boolean, near long, n long")
+    return pairs.groupBy("word", "before", "near").agg(F.sum("n").alias("n"))
+
+
+def fit_further(
+    counts: np.ndarray, others: np.ndarray, offsets: np.ndarray, noise: np.ndarray, start: np.ndarray, bias: np.ndarray, steps: int = 25, rate: float = 0.1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit one side's embeddings of some words, and a bias for each, to their counts beside fixed core embeddings.
+
+    ``noise`` is the distribution of noise tokens over the core.  The vectors
+    are held near ``start``, the more so the rarer the word.
+    """
+    values = [start.copy(), bias.copy()]
+    moments = [(np.zeros_like(x), np.zeros_like(x)) for x in values]
+    total = counts.sum(axis=1, keepdims=True)
+    for step in range(1, steps + 1):
+        real = 1 / (1 + np.exp(-(values[0] @ others.T + values[1][:, None] + offsets)))
+        error = counts * (1 - real) - NOISE * total * noise * real
+        gradients = error @ others - (values[0] - start), error.sum(axis=1) - (values[1] - bias)
+        pace = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for value, gradient, (mean, square) in zip(values, gradients, moments):
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient * gradient - square)
+            value += pace * mean / (np.sqrt(square) + 1e-8)
+    return values[0], values[1]
+
+
+def extend(docs: DataFrame, vocabulary: Vocabulary, follows: np.ndarray, core: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Embeddings and biases of the core, followed by those of every further word."""
+    core_context, core_target, core_bias = core
+    further = vocabulary.further_words()
+    if not len(further):
+        return core
+    classes = vocabulary.core_ids[further]
+    unigram = (follows.sum(axis=0, dtype=np.float64) + PRIOR).astype(np.float32)
+    unigram /= unigram.sum()
+    own = np.log(vocabulary.counts[further] / vocabulary.core_mass[classes]).astype(np.float32)
+    first_bias = core_bias[classes] + own
+    log_noise = np.log(NOISE * unigram[classes]) + own
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                word, before = part.column(0).to_numpy(), part.column(1).to_numpy(zero_copy_only=False)
+                near, n = part.column(2), part.column(3)
+                counts = np.zeros((len(word), TOKENS), np.float32)
+                counts[np.repeat(np.arange(len(word)), near.value_lengths().to_numpy()), near.flatten().to_numpy()] = n.flatten().to_numpy()
+                for side in (False, True):
+                    rows = np.flatnonzero(before == side)
+                    at = word[rows] - TOKENS
+                    if side:
+                        vectors, shift = fit_further(counts[rows], core_context, 0, unigram, core_target[classes[at]], first_bias[at] - log_noise[at])
+                        shift += log_noise[at]
+                    else:
+                        # The bias of a context cancels out when its scores are normalised.
+                        offsets, none = core_bias - np.log(NOISE * unigram), np.zeros(len(at), np.float32)
+                        vectors, shift = fit_further(counts[rows], core_target, offsets, unigram, core_context[classes[at]], none)
+                    columns = [word[rows], before[rows], shift.astype(np.float32), pa.array(list(vectors), pa.list_(pa.float32()))]
+                    yield pa.record_batch(columns, ["word", "before", "bias", "vector"])
+
+    pairs = further_neighbours(docs, vocabulary).groupBy("word", "before")
+    lists = pairs.agg(F.collect_list(F.struct("near", "n")).alias("x")).select("word", "before", "x.near", "x.n")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitted = lists.repartition(parts, "word").mapInArrow(run, "word long, before boolean, bias float, vector array<float>")
+    context, target = (np.concatenate([x, x[classes]]) for x in (core_context, core_target))
+    # What a class still stands for is less by its further words.
+    bias = np.append(core_bias + np.log(vocabulary.class_mass / vocabulary.core_mass), first_bias).astype(np.float32)
+    for row in fitted.toLocalIterator():
+        if row.before:
+            target[row.word], bias[row.word] = row.vector, row.bias
+        else:
+            context[row.word] = row.vector
+    return context, target, bias
+
+
+def normalisers(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """For every context the logarithm of its summed exponential scores, from products of whole matrices in Spark tasks."""
+    context, target, bias = model
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Each product holds about four million scores.
+            for ids in np.array_split(batch.column(0).to_numpy(), 1 + batch.num_rows * len(target) // 4_000_000):
+                scores = context[ids] @ target.T + bias
+                top = scores.max(axis=1, initial=-1e30)
+                log_sum = top + np.log(np.exp(scores - top[:, None]).sum(axis=1, dtype=np.float64))
+                yield pa.record_batch([ids, log_sum], ["id", "z"])
+
+    result = np.empty(len(context), np.float64)
+    for row in docs.sparkSession.range(len(context)).mapInArrow(run, "id long, z double").toLocalIterator():
+        result[row.id] = row.z
+    return result
+
+
+def pair_score(model: tuple[np.ndarray, np.ndarray, np.ndarray], log_sum: np.ndarray, ids: np.ndarray) -> float:
+    """Log10 probability of the full tokens ``ids``, each after the one before it; the first follows an end."""
+    (context, target, bias), before, total = model, np.append(0, ids[:-1]), 0.0
+    for start in range(0, len(ids), 50_000):
+        a, b = before[start : start + 50_000], ids[start : start + 50_000]
+        scores = np.einsum("ij,ij->i", context[a], target[b]) + bias[b]
+        total += scores.sum(dtype=np.float64) - log_sum[a].sum()
+    return total / np.log(10)
+
+
+def fit(training: DataFrame) -> tuple[DataFrame, Vocabulary, tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """Counts of all words, the vocabulary, its embeddings and biases, and the normaliser of every context."""
+    words = cut_lineage(count_words(training))
+    vocabulary = Vocabulary.of(words, training.count())
+    follows = count_neighbours(training, vocabulary)
+    model = extend(training, vocabulary, follows, fit_log_bilinear(follows))
+    return words, vocabulary, model, normalisers(training, model)
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -202,23 +362,21 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     and has the end alone.  Without training documents every token is equally
     unknown.  Repeated rows are scored each for itself.
     """
-    words = cut_lineage(count_words(training))
-    vocabulary = Vocabulary.of(words, training.count())
-    follows = count_neighbours(training, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, fit_log_bilinear(follows)))
+    words, vocabulary, model, log_sum = fit(training)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shared.value
+        known = vocabulary
         log_count = np.log10(np.append(known.counts, 0) + PRIOR)
-        in_class = np.where(known.ids >= FIRST_CLASS, log_count[:-1] - np.log10(known.class_mass[known.ids]), 0)
+        classed = (known.ids >= FIRST_CLASS) & (known.ids < TOKENS)
+        in_class = np.where(classed, log_count[:-1] - np.log10(known.class_mass[known.core_ids]), 0)
         log_total = np.log10(known.total + PRIOR * (known.distinct + 1))
         for batch in slices(batches, "text"):
             out = []
             for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch)):
-                ids, places, rare = known.encode(text)
+                _, ids, places, rare = known.encode(text)
                 held = places[places >= 0]
                 base = log_count[held].sum() + np.log10(known.ends + PRIOR) - len(ids) * log_total
-                score = table[np.r_[0, ids[:-1]], ids].sum(dtype=np.float64) + in_class[held].sum()
+                score = pair_score(model, log_sum, ids) + in_class[held].sum()
                 score -= np.log10(known.class_mass[ids[:-1][places < 0]]).sum()
                 found = Counter(rare)
                 out.append((row, doc_id, len(ids), len(held) + (known.ends > 0), base, score, list(found), list(found.values())))

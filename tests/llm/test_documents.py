@@ -216,13 +216,53 @@ def test_language_model_counts_and_gains(docs, rows):
     assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in found) == want
 
 
-def test_log_bilinear_rows_are_distributions():
+def test_scores_are_probabilities_over_a_growing_vocabulary(spark, monkeypatch):
+    """With a core of few words, most words of the invented texts get embeddings beside it."""
+    for name, value in {"TOKENS": 24, "CLASSES": 8, "FIRST_CLASS": 16, "VOCABULARY_GROWTH": 1}.items():
+        monkeypatch.setattr(language_model, name, value)
+    kinds = ["ba di ku lo me na po ru si tu", "xo zet wik vra yul que"]
+    texts = [invented(i, 60, kinds[i % 2]) for i in range(60)]
+    training = spark.createDataFrame([(t,) for t in texts[:50]], "text string")
+    words, known, (context, target, bias), log_sum = language_model.fit(training)
+    assert len(known.further_words()) > 30 and known.size < len(known.places)
+    few = language_model.fit(training.limit(10))[1]
+    assert few.size < known.size
+
+    def probability(before: str | None, word: str | None) -> float:
+        def place(w: str | None) -> tuple[int, float]:
+            if w is None:
+                return 0, 1.0
+            at = known.places.get(w.encode(), -1)
+            token = int(known.ids[at]) if at >= 0 else language_model.word_class(w.encode())
+            n = int(known.counts[at]) if at >= 0 else 0
+            return token, (n + 0.1) / known.class_mass[token] if 16 <= token < 24 else 1.0
+
+        (a, _), (b, share) = place(before), place(word)
+        every = np.exp(context[a].astype(float) @ target.T.astype(float) + bias)
+        return every[b] / every.sum() * share
+
+    vocabulary = [w.decode() for w in known.places]
+    for before in (None, vocabulary[0], vocabulary[20], vocabulary[-1]):
+        # What is missing is each class's share for words that were never seen.
+        assert 0.8 < probability(before, None) + sum(probability(before, w) for w in vocabulary) <= 1.0001
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts[45:], None, "unseen ba"])], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs, training).collect()}
+    for doc_id, text in docs.collect():
+        tokens = [*(text or "").split(), None]
+        want = sum(math.log10(probability(a, b)) for a, b in zip([None, *tokens], tokens))
+        assert math.isclose(found[doc_id].score, want, rel_tol=1e-4), doc_id
+    held_out = [found[i] for i in range(5, 15)]
+    assert sum(r.score - r.base_score for r in held_out) > 0.05 * sum(r.n_tokens for r in held_out)
+
+
+def test_core_learns_which_tokens_follow():
     rng = np.random.default_rng(2)
     follows = np.zeros((64, 64), np.float32)
     follows[:32, :32] = rng.integers(0, 50, (32, 32))
     follows[32:, 32:] = rng.integers(0, 50, (32, 32))
-    table = language_model.fit_log_bilinear(follows, dimensions=8)
-    assert np.allclose((10.0**table).sum(axis=1), 1, atol=1e-3)
+    context, target, bias = language_model.fit_log_bilinear(follows, dimensions=8)
+    scores = 10.0 ** ((context @ target.T + bias) / np.log(10))
+    table = np.log10(scores / scores.sum(axis=1, keepdims=True))
     unigram = np.log10(follows.sum(axis=0) / follows.sum())
     assert (follows * table).sum() > (follows * unigram).sum() + 0.2 * follows.sum()
 
