@@ -144,9 +144,10 @@ class Vocabulary:
         """Core and full tokens with the end, places among the held words (-1: not held), and the other words."""
         words = tokens(text)
         places = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
-        other = np.flatnonzero(places < 0)
+        held, other = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
         rare = [words[i] for i in other.tolist()]
-        core, full = (np.append(ids, 0)[np.append(places, -1)] for ids in (self.core_ids, self.ids))
+        core, full = np.zeros((2, len(words) + 1), np.int64)
+        core[held], full[held] = self.core_ids[places[held]], self.ids[places[held]]
         core[other] = full[other] = [word_class(w) for w in rare]
         return core, full, places, rare
 
@@ -156,7 +157,8 @@ def count_neighbours(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(TOKENS * TOKENS, np.int64)
-        for batch in slices(batches, "text"):
+        # Every slice costs a pass over the whole matrix.
+        for batch in slices(batches, "text", 8 << 20):
             ids = [np.r_[0, vocabulary.encode(t)[0]] for t in texts(batch)]
             pairs = np.concatenate([x[:-1] * TOKENS + x[1:] for x in ids])
             seen += np.bincount(pairs, minlength=len(seen))
