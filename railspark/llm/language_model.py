@@ -257,10 +257,15 @@ def fit_further(
     """
     values = [start.copy(), bias.copy()]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in values]
-    total = counts.sum(axis=1, keepdims=True)
+    drawn = counts + NOISE * counts.sum(axis=1, keepdims=True) * noise
     for step in range(1, steps + 1):
-        real = 1 / (1 + np.exp(-(values[0] @ others.T + values[1][:, None] + offsets)))
-        error = counts * (1 - real) - NOISE * total * noise * real
+        # Real tokens pull by what is missing to certainty, noise pushes by what it is taken for.
+        odds = values[0] @ others.T
+        odds += values[1][:, None]
+        odds += offsets
+        np.exp(np.negative(odds, out=odds), out=odds)
+        odds += 1
+        error = counts - drawn / odds
         gradients = error @ others - (values[0] - start), error.sum(axis=1) - (values[1] - bias)
         pace = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for value, gradient, (mean, square) in zip(values, gradients, moments):
@@ -340,10 +345,11 @@ def normalisers(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray
 def pair_score(model: tuple[np.ndarray, np.ndarray, np.ndarray], log_sum: np.ndarray, ids: np.ndarray) -> float:
     """Log10 probability of the full tokens ``ids``, each after the one before it; the first follows an end."""
     (context, target, bias), before, total = model, np.append(0, ids[:-1]), 0.0
-    for start in range(0, len(ids), 50_000):
-        a, b = before[start : start + 50_000], ids[start : start + 50_000]
-        scores = np.einsum("ij,ij->i", context[a], target[b]) + bias[b]
-        total += scores.sum(dtype=np.float64) - log_sum[a].sum()
+    # Short runs keep the rounding of single-precision sums small.
+    for start in range(0, len(ids), 4096):
+        a, b = before[start : start + 4096], ids[start : start + 4096]
+        total += float(np.vdot(context.take(a, axis=0), target.take(b, axis=0)))
+        total += bias[b].sum(dtype=np.float64) - log_sum[a].sum()
     return total / np.log(10)
 
 
