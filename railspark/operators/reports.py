@@ -119,3 +119,12 @@ def average_peak_departures(enriched: DataFrame, hours=PEAK_HOURS) -> DataFrame:
         .groupBy("station")
         .agg(F.avg("daily_peak_departures").alias("avg_departures_peak_time"))
     )
+
+
+def side_by_side(delay: DataFrame, peak: DataFrame) -> DataFrame:
+    """One row per station in either report; a station that a report does not list has no value there."""
+    return (
+        delay.unionByName(peak, allowMissingColumns=True)
+        .groupBy("station")
+        .agg(F.max("average_daily_delay").alias("average_daily_delay"), F.max("avg_departures_peak_time").alias("avg_departures_peak_time"))
+    )

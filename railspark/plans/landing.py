@@ -100,9 +100,4 @@ def raw_files_to_station_reports(spark: SparkSession, root: str) -> DataFrame:
     stored = sinks.write_snapshot_parquet(inputs.enriched_stops(spark, landed), table_path(spark, "enriched_stops"))
     delay = sinks.write_report_parquet(reports.average_daily_delay(stored), table_path(spark, "report_average_daily_delay"))
     peak = sinks.write_report_parquet(reports.average_peak_departures(stored), table_path(spark, "report_peak_departures"))
-    return (
-        delay.withColumn("avg_departures_peak_time", F.lit(None).cast("double"))
-        .unionByName(peak.withColumn("average_daily_delay", F.lit(None).cast("double")))
-        .groupBy("station")
-        .agg(F.max("average_daily_delay").alias("average_daily_delay"), F.max("avg_departures_peak_time").alias("avg_departures_peak_time"))
-    )
+    return reports.side_by_side(delay, peak)

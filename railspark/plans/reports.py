@@ -7,11 +7,12 @@ columns and pushes the station filter below the join into both scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railspark.operators import reports
+from railspark.operators import report_updates, reports
 from railspark.plans import ingest, inputs
-from railspark.sources import sinks
-from railspark.workspace import table_path
+from railspark.sources import feeds, sinks, tables
+from railspark.workspace import run_path, table_path
 
 
 def daily_delay(
@@ -40,6 +41,27 @@ def report_peak_departures(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_report_parquet(report, table_path(spark, "report_peak_departures"))
 
 
+def refresh_station_reports(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Take the feed files under ``root`` into the stored state of both reports, and write them anew.
+
+    With ``workdir`` the files join those taken in there earlier.  Without it a
+    fresh state takes the files of the first snapshot range, then all others.
+    Files are withdrawn with :class:`railspark.operators.report_updates.StationReports`.
+    """
+    state = report_updates.StationReports(spark, workdir or run_path(spark, "refresh_station_reports"))
+    plan, change = tables.plan_stops(spark, root), tables.change_stops(spark, root)
+    if workdir:
+        state.refresh(plan, change)
+    else:
+        earliest = plan.select(feeds.snapshot_range().alias("r")).agg(F.min("r")).first()[0]
+        in_first = feeds.snapshot_range().eqNullSafe(F.lit(earliest))
+        state.refresh(plan.where(in_first), change.where(in_first))
+        state.refresh(plan.where(~in_first), change.where(~in_first))
+    delay = sinks.write_report_parquet(state.average_daily_delay(), table_path(spark, "report_average_daily_delay"))
+    peak = sinks.write_report_parquet(state.average_peak_departures(), table_path(spark, "report_peak_departures"))
+    return reports.side_by_side(delay, peak)
+
+
 # DuckDB statements of the results (over the landed tables as views), default parameters -------------------------
 
 _WITH_ENRICHED = "WITH" + inputs.SQL_ACCEPTED + "," + ingest.SQL_SNAPSHOT_STOPS
@@ -68,3 +90,8 @@ SELECT * FROM dd"""
 
 REPORT_PEAK_DEPARTURES_SQL = _PEAK + """
 SELECT station, avg(daily_peak_departures) AS avg_departures_peak_time FROM dd GROUP BY station"""
+
+REFRESH_STATION_REPORTS_SQL = f"""
+SELECT coalesce(a.station, b.station) AS station, average_daily_delay, avg_departures_peak_time
+FROM ({REPORT_AVERAGE_DAILY_DELAY_SQL}) a
+FULL JOIN ({REPORT_PEAK_DEPARTURES_SQL}) b ON a.station IS NOT DISTINCT FROM b.station"""

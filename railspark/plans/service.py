@@ -6,10 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.operators import journeys, service, status, summaries
+from railspark.operators import gtfs, journeys, service, status, summaries
 from railspark.plans import inputs
+from railspark.sources import tables
 from railspark.sources.sinks import write_table_replace
-from railspark.workspace import table_path
+from railspark.workspace import run_path, table_path
 
 
 def _stops(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +63,23 @@ def delay_summary_for_period(
     return summaries.delay_summary_for_period(stored, first_day, last_day)
 
 
+def publish_gtfs_feed(
+    spark: SparkSession, root: str, out: str | None = None, agency: gtfs.Agency = gtfs.Agency()
+) -> DataFrame:
+    """Write the planned timetable as a GTFS feed to ``out``, a new folder; return its stop times.
+
+    The default is a fresh folder of the warehouse.  ``<table>.txt`` is a
+    folder of parts; joined in the order of their names they are the file.
+    """
+    folder = out or run_path(spark, "gtfs")
+    timetable = gtfs.timetable(_stops(spark, root))
+    timetable.write.parquet(f"{folder}/timetable.parquet")
+    stored = spark.read.schema(timetable.schema).parquet(f"{folder}/timetable.parquet")
+    for name, table in gtfs.feed_tables(stored, tables.station_catalog(spark, root), agency).items():
+        gtfs.write_text(table, f"{folder}/{name}.txt")
+    return gtfs.stop_times(stored)
+
+
 # DuckDB statements of the results (over the landed tables as views) --------------------------------------------
 
 _CT = inputs.sql_compact_time
@@ -138,3 +156,16 @@ minutes AS (
 trains AS (SELECT eva, platform, minute, count(*) AS n FROM minutes GROUP BY ALL)
 SELECT eva, platform, minute::DATE AS date, n AS max_trains, minute AS busiest_from FROM trains
 QUALIFY row_number() OVER (PARTITION BY eva, platform, minute::DATE ORDER BY n DESC, minute) = 1"""
+
+PUBLISH_GTFS_FEED_SQL = _WITH + f""",
+placed AS (
+  SELECT trip AS trip_id, {_CT("string_split(trip, '-')[-1]")}::DATE AS service_date,
+         row_number() OVER (PARTITION BY trip ORDER BY t, stop_id)::INT AS stop_sequence, eva AS stop_id,
+         t AS arrives, coalesce(planned_departure, planned_arrival) AS leaves
+  FROM stops WHERE len(string_split(stop_id, '-')) >= 3 AND t IS NOT NULL),
+timed AS (
+  SELECT *, date_diff('minute', service_date::TIMESTAMP, arrives) AS a,
+         date_diff('minute', service_date::TIMESTAMP, leaves) AS d FROM placed)
+SELECT trip_id, service_date, stop_sequence, stop_id, printf('%02d:%02d:00', a // 60, a % 60) AS arrival_time,
+       printf('%02d:%02d:00', d // 60, d % 60) AS departure_time
+FROM timed WHERE stop_id IS NOT NULL AND a >= 0 AND d >= 0"""
