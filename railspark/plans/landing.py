@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark import schemas
-from railspark.operators import matching, movements, reports
+from railspark.operators import compaction, matching, movements, reports
 from railspark.plans import inputs
 from railspark.sources import raw_files, sinks
 from railspark.sources.tables import table_location
@@ -101,3 +101,21 @@ def raw_files_to_station_reports(spark: SparkSession, root: str) -> DataFrame:
     delay = sinks.write_report_parquet(reports.average_daily_delay(stored), table_path(spark, "report_average_daily_delay"))
     peak = sinks.write_report_parquet(reports.average_peak_departures(stored), table_path(spark, "report_peak_departures"))
     return reports.side_by_side(delay, peak)
+
+
+def compact_raw_documents(spark: SparkSession, root: str, profile: str = "analytic") -> DataFrame:
+    """Replace the compacted documents in the warehouse by those of ``raw_files``; return what they hold.
+
+    Each accepted file gives one document with the fields of ``profile``.  One
+    row per arrival, departure, connection and ``hd`` element, read from the
+    stored documents.
+    """
+    parsed = raw_files.feed_documents(_read_raw_files(spark, root)).where("doc IS NOT NULL").drop("content")
+    documents = cut_lineage(parsed)
+    stored = []
+    for feed in ("plan", "change"):
+        folder = f"{table_path(spark, 'compacted_documents')}/feed={feed}"
+        pruned = compaction.pruned_raw_documents(documents.where(F.col("feed") == feed), profile)
+        compaction.write_xml_corpus(pruned, folder, "overwrite")
+        stored.append(compaction.stored_elements(spark, folder, feed))
+    return stored[0].unionByName(stored[1])

@@ -36,15 +36,19 @@ def _with_content(files: DataFrame) -> DataFrame:
     return files.where(F.col("content").rlike(r"\S"))
 
 
-def feed_stops(files: DataFrame) -> DataFrame:
-    """One row per stop of every feed document: feed, file_path, station, eva, s, bad_record."""
+def feed_documents(files: DataFrame) -> DataFrame:
+    """One row per feed document: feed, file_path, content and its parsed ``doc``, NULL for a malformed one."""
     document = StructType.fromDDL(f"station string, eva string, s array<{schemas.RAW_STOP}>")
     fields = documents.timetable_fields
     parse = F.udf(lambda content: fields(content, document), document)
     path = F.col("file_path")
     feed = F.when(path.endswith(PLAN_SUFFIX), "plan").when(path.endswith(CHANGE_SUFFIX), "change")
-    docs = _with_content(files).where(feed.isNotNull()).select(feed.alias("feed"), path, "content", parse("content").alias("doc"))
-    rows = docs.select(
+    return _with_content(files).where(feed.isNotNull()).select(feed.alias("feed"), path, "content", parse("content").alias("doc"))
+
+
+def feed_stops(files: DataFrame) -> DataFrame:
+    """One row per stop of every feed document: feed, file_path, station, eva, s, bad_record."""
+    rows = feed_documents(files).select(
         "feed",
         "file_path",
         "doc.station",
