@@ -308,42 +308,52 @@ def sample_stop_outcomes(outcomes: DataFrame, fraction: float = 0.01, seed: int
 # Transfers -------------------------------------------------------------------
 
 
+def _minute_of(time: str) -> Column:
+    return _minutes_since_epoch(F.col(time))
+
+
+def next_departures(stops: DataFrame, wait: int) -> DataFrame:
+    """For each station, line and minute, the line's first departure from then on, at most ``wait`` minutes later.
+
+    A departure serves the minutes since the line's previous one, so no minute
+    is listed twice for a line, however dense the timetable.
+    """
+    departure = F.struct("stop_id", F.coalesce("actual_departure", "planned_departure").alias("left"), "departure_canceled")
+    departures = (
+        stops.where("planned_departure IS NOT NULL")
+        .groupBy("station", F.col("line").alias("to_line"), _minute_of("planned_departure").alias("leaves"))
+        .agg(F.min(departure).alias("stop"))
+    )
+    previous = F.lag("leaves").over(Window.partitionBy("station", "to_line").orderBy("leaves"))
+    since = departures.withColumn("since", F.greatest(F.col("leaves") - wait, previous + 1))
+    return since.select("station", "to_line", F.explode(F.sequence("since", "leaves")).alias("minute"), "stop.left", "stop.departure_canceled")
+
+
 def transfer_reliability(outcomes: DataFrame, min_minutes: int = 5, max_minutes: int = 30) -> DataFrame:
     """Planned and missed transfers per station and pair of lines.
 
     An arriving stop transfers to the first departure of each other line that
-    leaves ``min_minutes`` to ``max_minutes`` later.  Arrivals and departures
-    meet per station and span of time as long as that range, so an arrival
-    looks into two spans at most and a busy station is spread over many tasks.
+    leaves ``min_minutes`` to ``max_minutes`` later.  Arrivals that are alike
+    are counted first; each then meets one departure of a line at most, and
+    the transfers are summed up where they are found.
     """
     if not 0 <= min_minutes <= max_minutes:
         raise ValueError("min_minutes must lie between 0 and max_minutes")
-    minute = lambda c: minutes_between(F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col(c)).cast("bigint")
-    span = lambda c: F.floor(c / F.lit(max_minutes - min_minutes + 1))
     stops = outcomes.where("station IS NOT NULL AND line IS NOT NULL")
-    arrivals = stops.where("planned_arrival IS NOT NULL").select(
-        "station",
-        F.col("line").alias("from_line"),
-        F.col("stop_id").alias("from_stop"),
-        (minute("planned_arrival") + min_minutes).alias("earliest"),
-        (minute("planned_arrival") + max_minutes).alias("latest"),
-        F.coalesce("actual_arrival", "planned_arrival").alias("arrived"),
-        "arrival_canceled",
-    )
-    departure = F.struct("stop_id", F.coalesce("actual_departure", "planned_departure").alias("left"), "departure_canceled")
-    departures = (
-        stops.where("planned_departure IS NOT NULL")
-        .groupBy("station", F.col("line").alias("to_line"), minute("planned_departure").alias("leaves"))
-        .agg(F.min(departure).alias("stop"))
-        .withColumn("span", span(F.col("leaves")))
-    )
-    looking = arrivals.withColumn("span", F.explode(F.sequence(span(F.col("earliest")), span(F.col("latest")))))
-    met = looking.join(departures, ["station", "span"]).where("from_line <> to_line AND leaves BETWEEN earliest AND latest")
-    transfers = met.groupBy("station", "from_line", "to_line", "from_stop", "arrived", "arrival_canceled").agg(
-        F.min(F.struct("leaves", "stop")).alias("next")
+    arrivals = (
+        stops.where("planned_arrival IS NOT NULL")
+        .groupBy(
+            "station",
+            F.col("line").alias("from_line"),
+            (_minute_of("planned_arrival") + min_minutes).alias("minute"),
+            F.coalesce("actual_arrival", "planned_arrival").alias("arrived"),
+            "arrival_canceled",
+        )
+        .agg(F.count(F.lit(1)).alias("stops"))
     )
-    stop = F.col("next.stop")
-    missed = F.col("arrival_canceled") | stop["departure_canceled"] | (stop["left"] < F.col("arrived"))
+    departures = next_departures(stops, max_minutes - min_minutes)
+    transfers = arrivals.join(departures, ["station", "minute"]).where("from_line <> to_line")
+    missed = F.col("arrival_canceled") | F.col("departure_canceled") | (F.col("left") < F.col("arrived"))
     return transfers.groupBy("station", "from_line", "to_line").agg(
-        F.count(F.lit(1)).alias("transfers"), F.count_if(missed).alias("missed")
+        F.sum("stops").alias("transfers"), F.sum(F.when(missed, F.col("stops")).otherwise(0)).alias("missed")
     )

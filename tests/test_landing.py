@@ -5,11 +5,13 @@ The documents are made up for the test; some are deliberately broken.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from frames import normalised
 from railspark import cli
-from railspark.operators import status
+from railspark.operators import analytics, status
 from railspark.plans import ingest, landing, movements, outcomes
 from railspark.workspace import table_path
 from test_raw_sources import CATALOG, FILES
@@ -108,3 +110,23 @@ def test_versions_of_a_stop(spark):
 def test_transfer_range_is_checked(spark, small):
     with pytest.raises(ValueError):
         outcomes.transfer_reliability(spark, small, min_minutes=9, max_minutes=3)
+
+
+def test_an_arrival_meets_one_departure_of_a_line(spark):
+    """A made-up station where two lines stop every minute, three trains at a time."""
+    at = lambda minute: datetime(2026, 3, 25, 7, minute)
+    rows = [
+        (f"{line}-{m}-{k}", "A", line, at(m), at(m), at(m + k), None, m == 9, False)
+        for line in ("S1", "S2") for m in range(40) for k in range(3)
+    ]
+    schema = (
+        "stop_id string, station string, line string, planned_arrival timestamp_ntz, planned_departure timestamp_ntz, "
+        "actual_arrival timestamp_ntz, actual_departure timestamp_ntz, arrival_canceled boolean, departure_canceled boolean"
+    )
+    stops = spark.createDataFrame(rows, schema)
+    met = analytics.next_departures(stops, 25)
+    assert met.count() == met.select("to_line", "minute").distinct().count() == 2 * (40 + 25)
+    # The last arrivals find no departure; missed are the cancelled ones and those two minutes late.
+    assert sorted(map(tuple, analytics.transfer_reliability(stops, 1, 26).collect())) == [
+        ("A", "S1", "S2", 117, 3 + 38), ("A", "S2", "S1", 117, 3 + 38)
+    ]
