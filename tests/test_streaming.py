@@ -66,13 +66,13 @@ def test_stream_pieces_restart(spark, small, workdir, name):
     assert not diff(again.collect(), expected)
 
 
-@pytest.mark.parametrize("name", ["stream_latest_stop_status"])
+@pytest.mark.parametrize("name", ["stream_latest_stop_status", "stream_stop_outcomes_upsert"])
 def test_batches_are_not_held_in_memory(spark, small, workdir, monkeypatch, name):
     """Whatever a job keeps in memory, it is not the nested records of a batch."""
-    kept = []
+    kept, frame = [], type(spark.range(0))
     for method in ("cache", "persist"):
-        keep = getattr(DataFrame, method)
-        monkeypatch.setattr(DataFrame, method, lambda df, *args, keep=keep: kept.append(df.schema.simpleString()) or keep(df, *args))
+        keep = getattr(frame, method)
+        monkeypatch.setattr(frame, method, lambda df, *args, keep=keep: kept.append(df.schema.simpleString()) or keep(df, *args))
     CASES[name][0](spark, small, workdir=workdir)
     assert not [schema for schema in kept if "bad_record" in schema]
 
