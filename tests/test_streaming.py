@@ -66,7 +66,7 @@ def test_stream_pieces_restart(spark, small, workdir, name):
     assert not diff(again.collect(), expected)
 
 
-@pytest.mark.parametrize("name", ["stream_latest_stop_status", "stream_stop_outcomes_upsert"])
+@pytest.mark.parametrize("name", ["stream_enriched_stops", "stream_latest_stop_status", "stream_stop_outcomes_upsert"])
 def test_batches_are_not_held_in_memory(spark, small, workdir, monkeypatch, name):
     """Whatever a job keeps in memory, it is not the nested records of a batch."""
     kept, frame = [], type(spark.range(0))
