@@ -21,11 +21,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +136,7 @@ def forecast_delays(
 REG_GRID = [0.01, 0.1, 0.3, 1.0]
 
 
-def _cancel_pipeline() -> Pipeline:
+def _encoding() -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES
     ]
@@ -147,23 +146,34 @@ def _cancel_pipeline() -> Pipeline:
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURES], outputCol="features")
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=50
-    )
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
-
-
-def _tuned_cancel_model(train: DataFrame, seed: int = 42) -> PipelineModel:
-    pipeline = _cancel_pipeline()
-    lr = pipeline.getStages()[-1]
-    search = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build(),
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
-        trainRatio=0.8,
-        seed=seed,
-    )
-    return search.fit(train).bestModel
+    return Pipeline(stages=[*indexers, encoder, assembler])
+
+
+def alike_stops(train: DataFrame, seed: int = 42) -> DataFrame:
+    """Stops with the same features, label and part (a fifth is held out) as one row with their number."""
+    drawn = train.withColumn("held_out", F.rand(seed) >= 0.8)
+    return drawn.groupBy(*FEATURES, "label", "held_out").agg(F.count(F.lit(1)).cast("double").alias("stops"))
+
+
+def _tuned_cancel_model(train: DataFrame) -> PipelineModel:
+    """Fit on counted rows, which gives the same loss as the stops one by one."""
+    alike = alike_stops(train).cache()
+    encoding = _encoding().fit(alike)
+    rows = encoding.transform(alike).select("features", "label", "held_out", "stops")
+    # Each step of a fit is a job over these few rows: one task per core is enough.
+    rows = rows.coalesce(train.sparkSession.sparkContext.defaultParallelism).cache()
+    loss = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss", weightCol="stops")
+
+    def fit(part: DataFrame, strength: float) -> LogisticRegressionModel:
+        return LogisticRegression(weightCol="stops", regParam=strength, elasticNetParam=0.0, maxIter=50).fit(part)
+
+    def held_out_loss(strength: float) -> float:
+        return loss.evaluate(fit(rows.where(~F.col("held_out")), strength).transform(rows.where("held_out")))
+
+    model = PipelineModel([*encoding.stages, fit(rows, min(REG_GRID, key=held_out_loss))])
+    rows.unpersist()
+    alike.unpersist()
+    return model
 
 
 def _cancel_rows(outcomes: DataFrame) -> DataFrame:
@@ -181,10 +191,8 @@ def cancellation_risk(
     """Fit a logistic regression on stops before ``cutoff``; score the rest with ``p_cancel``."""
     rows = _cancel_rows(outcomes)
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    train = rows.where(F.col("t") < cut).cache()
-    model = _tuned_cancel_model(train)
+    model = _tuned_cancel_model(rows.where(F.col("t") < cut))
     model.write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     scored = model.transform(rows.where(F.col("t") >= cut))
-    train.unpersist()
     return scored.select("stop_id", vector_to_array("probability")[1].alias("p_cancel"))

@@ -108,3 +108,14 @@ def test_cancellation_model_beats_base_rate(spark, data_root, workdir):
     base_loss = test.agg(logloss(F.lit(base))).first()[0]
     assert model_loss <= 1.01 * base_loss
     assert scored.where((F.col("p_cancel") < 0) | (F.col("p_cancel") > 1)).count() == 0
+
+
+def test_stops_alike_are_learned_from_as_one_row(spark):
+    """Made-up stops of two lines; more stops of the same kind give no more rows, only higher counts."""
+    def rows(n):
+        stops = spark.range(n).select(F.col("id").cast("string").alias("stop_id"), (F.col("id") % 2).cast("string").alias("line"))
+        same = {c: F.lit("x") for c in models.FEATURES if c != "line"}
+        return models.alike_stops(stops.withColumns(same | {"label": F.lit(0.0)})).collect()
+
+    for n in (200, 2000):
+        assert len(rows(n)) == 4 and sum(r.stops for r in rows(n)) == n
