@@ -99,12 +99,20 @@ def _pruned_stop(s: Column, stop: StructType, profile: str, fill: bool = False)
 
 
 def pruned_documents(rows: DataFrame, profile: str = "analytic") -> DataFrame:
-    """One ``<timetable>`` document per fetched file, its stops pruned to the profile's fields."""
+    """One ``<timetable>`` document per fetched file, its stops pruned to the profile's fields.
+
+    Paths begin with their snapshot folder, so ranges of paths bring the stops
+    of a file together and leave each folder to few tasks: the stops are
+    shuffled once for both grouping and writing.  The number of tasks is given,
+    because adaptive execution would merge them until documents spill.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     header = {"_station": F.col("station")}
     if profile == "analytic":
         header |= {"_eva": F.col("eva"), "_file": F.substring_index("file_path", "/", -1)}
     return (
         rows.select("file_path", "station", "eva", _pruned_stop(F.col("s"), rows.schema["s"].dataType, profile).alias("s"))
+        .repartitionByRange(tasks, "file_path")
         .groupBy("file_path", "station", "eva")
         .agg(F.collect_list("s").alias("s"))
         .select(
@@ -130,7 +138,7 @@ def pruned_raw_documents(documents: DataFrame, profile: str = "analytic") -> Dat
         *eva,
         F.substring_index("file_path", "/", -1).alias("_file"),
         F.transform("doc.s", lambda s: _pruned_stop(s, stop, profile, fill=True)).alias("s"),
-    )
+    ).hint("rebalance", "snapshot_range", "snapshot_time")
 
 
 #: Elements of a stop that every profile keeps, with their attributes.
@@ -172,16 +180,19 @@ def _messages(items: Column) -> Column:
     )
 
 
-def write_xml_corpus(docs: DataFrame, out: str, mode: str = "errorifexists") -> None:
+def write_xml_corpus(
+    docs: DataFrame, out: str, mode: str = "errorifexists", compression: str = "none"
+) -> None:
     """Write the pruned documents of one feed as XML, partitioned by snapshot folder.
 
     ``out`` must not exist yet or, with mode ``overwrite``, is replaced whole,
-    so a corpus never mixes the folders of two runs.
+    so a corpus never mixes the folders of two runs.  With ``compression``
+    ``gzip`` the files end in ``.xml.gz``, which Spark's XML reader opens too.
     """
     (
-        docs.hint("rebalance", "snapshot_range", "snapshot_time")
-        .write.mode(mode)
+        docs.write.mode(mode)
         .format("xml")
+        .option("compression", compression)
         .option("rowTag", "timetable")
         .option("rootTag", "timetables")
         .partitionBy("snapshot_range", "snapshot_time")

@@ -75,7 +75,7 @@ def read_enriched(spark: SparkSession) -> DataFrame:
 def compact_feed_corpus(
     spark: SparkSession, root: str, profile: str = "analytic", out: str | None = None
 ) -> DataFrame:
-    """Write both feeds as pruned XML documents; return the minimal-profile rows.
+    """Write both feeds as pruned XML documents, gzipped; return the minimal-profile rows.
 
     The feeds go to ``feed=plan`` and ``feed=change`` under ``out`` (default: a
     fresh folder of the warehouse), which must not hold them yet.
@@ -83,7 +83,8 @@ def compact_feed_corpus(
     target = out or run_path(spark, f"compact_corpus_{profile}")
     plan, change = inputs.accepted_plan(spark, root), inputs.accepted_changes(spark, root)
     for feed, rows in (("plan", plan), ("change", change)):
-        compaction.write_xml_corpus(compaction.pruned_documents(rows, profile), f"{target}/feed={feed}")
+        documents = compaction.pruned_documents(rows, profile)
+        compaction.write_xml_corpus(documents, f"{target}/feed={feed}", compression="gzip")
     return compaction.minimal_rows(plan).unionByName(compaction.minimal_rows(change))
 
 

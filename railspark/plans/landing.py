@@ -116,6 +116,6 @@ def compact_raw_documents(spark: SparkSession, root: str, profile: str = "analyt
     for feed in ("plan", "change"):
         folder = f"{table_path(spark, 'compacted_documents')}/feed={feed}"
         pruned = compaction.pruned_raw_documents(documents.where(F.col("feed") == feed), profile)
-        compaction.write_xml_corpus(pruned, folder, "overwrite")
+        compaction.write_xml_corpus(pruned, folder, "overwrite", compression="gzip")
         stored.append(compaction.stored_elements(spark, folder, feed))
     return stored[0].unionByName(stored[1])

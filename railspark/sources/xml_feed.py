@@ -85,7 +85,7 @@ def read_feed_xml(
     recursive: bool = True,
     mode: str = "PERMISSIVE",
 ) -> DataFrame:
-    """Read every matching XML file under ``root`` into landed feed rows.
+    """Read every matching XML file under ``root``, gzipped or not, into landed feed rows.
 
     ``root`` holds ``<snapshot_range>/<snapshot_time>/<file>``.  ``mode`` is
     ``PERMISSIVE`` (keep malformed documents as bad records) or ``FAILFAST``
@@ -99,7 +99,7 @@ def read_feed_xml(
         .option("ignoreSurroundingSpaces", "false")
         .option("mode", mode)
         .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("pathGlobFilter", glob or FEED_GLOBS[feed])
+        .option("pathGlobFilter", (glob or FEED_GLOBS[feed]) + "{,.gz}")
         .option("recursiveFileLookup", str(recursive).lower())
     )
     docs = reader.load(root)

@@ -185,3 +185,23 @@ def test_compacted_tables_can_be_read_back(spark, small, tmp_path):
         again = xml_feed.read_feed_xml(spark, f"{out}/feed={feed}", feed, glob="*.xml")
         for view in [lambda r: r.select("file_path", "station", "eva", "s.id"), *views]:
             assert normalised(view(again).collect()) == normalised(view(rows).collect())
+
+
+def test_compacted_tables_are_stored_compressed_and_whole(spark, tmp_path):
+    from railspark import schemas
+    from railspark.plans import ingest
+
+    # Made-up stops of 12 files in 3 folders; the stops of a file lie far apart.
+    path = "|".join(f"Halt {n}" for n in range(40))
+    stops = [
+        dict(file_path=f"plan/250902_250909/25090207{n % 3:02d}/{n % 4}_timetable.xml", station="A", eva="1",
+             s=dict(id=str(n), dp=[dict(pt="2509020700", ppth=path)]))
+        for n in range(240)
+    ]
+    spark.createDataFrame(stops, schemas.PLAN_STOPS).write.parquet(f"{tmp_path}/plan_stops.parquet")
+    spark.createDataFrame([], schemas.CHANGE_STOPS).write.parquet(f"{tmp_path}/change_stops.parquet")
+    out = tmp_path / "corpus"
+    assert ingest.compact_feed_corpus(spark, str(tmp_path), out=str(out)).count() == 240
+    text = "".join(r.value for r in spark.read.text(f"{out}/feed=plan", wholetext=True).collect())
+    assert (text.count("<timetable "), text.count("<s "), text.count(path)) == (12, 240, 240)
+    assert sum(p.stat().st_size for p in out.rglob("part-*")) < len(text) / 5
