@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railspark.functions.times import clock_text, compact_time
+from railspark.functions.times import clock_text, compact_time, stop_id_time_text
 from railspark.operators.flatten import first, valid_planned_times
 from railspark.operators.joins import join_checked
 from railspark.operators.reports import PEAK_HOURS
@@ -169,12 +169,10 @@ INT_TRAIN_COLUMNS = {
 BOOL_TRAIN_COLUMNS = {"s_rtr_rt_c"}
 
 
-def _latest_per_stop(rows: DataFrame, payload: Column) -> DataFrame:
-    keyed = rows.where(F.col("s.id").isNotNull()).select(
-        F.col("s.id").alias("train_id"),
-        F.struct(snapshot_time().alias("t"), F.col("file_path").alias("f"), payload.alias("p")).alias("k"),
-    )
-    return keyed.groupBy("train_id").agg(F.max("k").getField("p").alias("p"))
+def _versions(rows: DataFrame, feed: str, payload: Column) -> DataFrame:
+    """The rows of stops with an id: the id, and ``payload`` behind its snapshot and file as column ``feed``."""
+    version = F.struct(snapshot_time().alias("t"), F.col("file_path").alias("f"), payload.alias("p"))
+    return rows.where(F.col("s.id").isNotNull()).select(F.col("s.id").alias("train_id"), version.alias(feed))
 
 
 def dim_train(plan_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
@@ -184,24 +182,36 @@ def dim_train(plan_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
     over plan values where both exist.  Of a repeated element the first
     counts; columns holding a whole element (``s_dp``, ``s_m``, ``s_tl``,
     ``s_ar_m``) hold it as JSON.  Paths the feeds never carry stay NULL.
+
+    Both feeds are shuffled once, together, by ranges of the trip's start.  A
+    snapshot holds trips of a few hours, so its rows stay side by side and
+    compress well, and nothing is sorted before the shuffle.
     """
-    plan = _latest_per_stop(
+    plan = _versions(
         plan_rows,
+        "plan",
         F.struct(
             F.col("station"), F.col("eva"), first("s.ar").alias("ar"), first("s.dp").alias("dp"),
             F.col("s.tl").alias("tl"),
         ),
-    ).select("train_id", F.col("p").alias("plan"))
-    change = _latest_per_stop(
+    )
+    change = _versions(
         change_rows,
+        "chg",
         F.struct(
             F.col("station"), F.col("eva"), F.col("s.eva").alias("s_eva"),
             first("s.ar").alias("ar"), first("s.dp").alias("dp"), F.col("s.tl").alias("tl"),
-            F.col("s.m").alias("m"), first("s.m").alias("m0"),
-            first("s.conn").alias("conn"), first("s.hd").alias("hd"),
+            F.col("s.m").alias("m"), first("s.conn").alias("conn"), first("s.hd").alias("hd"),
         ),
-    ).select("train_id", F.col("p").alias("chg"))
-    j = plan.join(change, "train_id", "full")
+    )
+    tasks = int(plan_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    latest = (
+        plan.unionByName(change, allowMissingColumns=True)
+        .withColumn("start", stop_id_time_text("train_id"))
+        .repartitionByRange(tasks, "start", "train_id")
+        .groupBy("start", "train_id")
+        .agg(F.max("plan").getField("p").alias("plan"), F.max("chg").getField("p").alias("chg"))
+    )
 
     def both(field: str, sub: str | None = None) -> Column:
         c = F.col(f"chg.{field}")
@@ -214,22 +224,25 @@ def dim_train(plan_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
         c = F.col(f"chg.{field}")
         return F.nullif(c.getField(sub) if sub else c, F.lit(""))
 
+    def message(sub: str) -> Column:
+        return F.nullif(first("chg.m").getField(sub), F.lit(""))
+
     def plan_only(sub: str) -> Column:
         return F.nullif(F.col("plan.ar").getField(sub), F.lit(""))
 
     values = {
         "train_id": F.col("train_id"),
         "eva": both("eva"),
-        "m_c": chg("m0", "c"),
-        "m_cat": chg("m0", "cat"),
-        "m_del": chg("m0", "del"),
-        "m_from": chg("m0", "from"),
-        "m_id": chg("m0", "id"),
-        "m_int": chg("m0", "int"),
-        "m_pr": chg("m0", "pr"),
-        "m_t": chg("m0", "t"),
-        "m_to": chg("m0", "to"),
-        "m_ts": chg("m0", "ts"),
+        "m_c": message("c"),
+        "m_cat": message("cat"),
+        "m_del": message("del"),
+        "m_from": message("from"),
+        "m_id": message("id"),
+        "m_int": message("int"),
+        "m_pr": message("pr"),
+        "m_t": message("t"),
+        "m_to": message("to"),
+        "m_ts": message("ts"),
         "s_ar_clt": chg("ar", "clt"),
         "s_ar_cp": chg("ar", "cp"),
         "s_ar_cpth": chg("ar", "cpth"),
@@ -268,4 +281,4 @@ def dim_train(plan_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
             return v.cast("boolean").alias(name)
         return v.cast("string").alias(name)
 
-    return j.select(*[typed(c) for c in TRAIN_COLUMNS])
+    return latest.select(*[typed(c) for c in TRAIN_COLUMNS])

@@ -78,3 +78,36 @@ def test_fact_stops_by_hand(spark):
         [(1, "s1", "260323", "0800"), (2, "s1", "260323", "0800"), (1, "s1", "260323", "0802"),
          (2, "s1", "260323", "0802"), (1, "s3", "260323", "2359"), (2, "s3", "260323", "2359")]
     )
+
+
+def test_dim_train_by_hand(spark):
+    # Made-up stops: one planned twice and changed twice, one only planned, one only changed, one without an id.
+    def row(feed, time, station, **s):
+        return dict(file_path=f"{feed}/250902_250909/{time}/a.xml", station=station, eva="7", s=s)
+
+    stop, planned, added = "-11-2509020650-3", "22-2509020655-1", "odd"
+    plan = [
+        row("plan", "2509020700", "Old", id=stop, ar=[dict(pt="2509020758", pp="1", l="S1")]),
+        row("plan", "2509020800", "New", id=stop, ar=[dict(pt="2509020759", pp="2", l="S1"), dict(pp="9")], tl=[dict(c="S")]),
+        row("plan", "2509020700", "B", id=planned, dp=[dict(pt="2509020859")]),
+        row("plan", "2509020700", "C", id=None),
+    ]
+    change = [
+        row("change", "2509020900", "", id=stop, ar=[dict(ct="2509020803", l="")], m=[dict(id="m1", c="43"), dict(id="m2")]),
+        row("change", "2509020800", "Older", id=stop, ar=[dict(ct="2509020801", cp="5")]),
+        row("change", "2509020800", "D", id=added, eva="8", hd=[dict(ar="1")], m=[]),
+    ]
+    dim = warehouse.dim_train(spark.createDataFrame(plan, schemas.PLAN_STOPS), spark.createDataFrame(change, schemas.CHANGE_STOPS))
+    # Whole stops are shuffled once, and sorted only where they arrive.
+    above, *below = dim._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert len(below) == 1 and "Sort " in above and "Sort " not in below[0]
+    got = {
+        r.train_id: {k: v for k, v in r.asDict().items() if v is not None and k not in ("train_id", "s_id")}
+        for r in dim.collect()
+    }
+    assert got == {
+        stop: dict(eva=7, station="New", m_id="m1", m_c=43, s_ar_ct="2509020803", s_ar_l="S1", s_ar_pp="2",
+                   s_ar_pt="2509020759", s_m='[{"id":"m1","c":"43"},{"id":"m2"}]', s_tl='[{"c":"S"}]'),
+        planned: dict(eva=7, station="B", s_dp='{"pt":"2509020859"}'),
+        added: dict(eva=7, station="D", s_eva=8, s_hd_ar="1", s_m="[]"),
+    }
