canceled_movements: take the hour of a stop id from one parsed time

Symptom: canceled_movements took 1388 CPU seconds per GB of input, most of it in the stage that scans the planned stops.
Evidence: floor_hour built the hour from year, month, day and hour, each with its own copy of the expression that parses the time, so Spark parsed it four times per row, in the filter and again in the projection.
Fix: floor_hour now counts whole hours from a fixed start, which names the time once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2291 -> 544 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 189 -> 25 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 12730 -> 2159 s, shuffle 7.01 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 2.38 GB, longest task 422 -> 54 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2404 -> 628 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 220 -> 30 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -57,8 +57,13 @@ def stop_id_time_text(stop_id: Column | str) -> Column:
 
 
 def floor_hour(ts: Column) -> Column:
-    """Start of the hour of a zone-less time; ``date_trunc`` would pass through the session's time zone."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    """Start of the hour of a zone-less time; ``date_trunc`` would pass through the session's time zone.
+
+    Whole hours since year 1 name ``ts`` only once: Spark copies a column's
+    expression to every place that names it, and parsing a time is costly.
+    """
+    start = F.lit("0001-01-01").cast("timestamp_ntz")
+    return start + (ts - start).cast("interval hour")
 
 
 def clock_text(ts: Column) -> Column:

@@ -29,6 +29,14 @@ def test_stop_id_pieces(spark):
     assert _one(spark, times.trip_of, "5958-2603230411") is None
 
 
+def test_hours_start_at_full_hours_and_parse_a_time_once(spark):
+    hours = {"2026-03-29 02:59:59.999999": "2026-03-29 02:00:00", "2026-03-23 04:00:00": "2026-03-23 04:00:00", "1969-12-31 23:30:00": "1969-12-31 23:00:00", None: None}
+    for time, hour in hours.items():
+        assert _one(spark, lambda c: times.floor_hour(c.cast("timestamp_ntz")).cast("string"), time) == hour
+    ids = spark.createDataFrame([("1-2603230411-2",)], "id string").select(times.stop_id_hour("id").alias("hour"))
+    assert ids._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_delays(spark):
     df = spark.createDataFrame(
         [("2603232358", "2603240003"), ("2603231000", "2603230955"), ("", "2603231000"), ("2603290159", "2603290301")],
