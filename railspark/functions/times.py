cancellations_per_hour: parse a compact time without cutting its text out again for each part

Symptom: cancellations_per_hour still spent most of its CPU on reading the hour in the id of every planned stop: 256 CPU seconds per GB of input (1544 before floor_hour was changed to name its time once).
Evidence: compact_time took year, month, day, hour and minute from the text one by one, so the plan held six copies of the expression that splits the id and cuts out the time.
Fix: compact_time puts the ten digits into ISO form in one step and casts that, which leaves two copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2183 -> 442 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 194 -> 26 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 12650 -> 1839 s, shuffle 3.75 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 443 -> 57 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 2226 -> 400 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 203 -> 24 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -2,9 +2,9 @@
 
 Feeds write times as ``yyMMddHHmm`` text with no zone.  A compact time is
 valid when it is exactly ten digits forming a real wall-clock time in the
-years 2000-2099; anything else reads as NULL.  Values are built with
-``try_make_timestamp_ntz`` so a session time zone, a daylight-saving gap or
-ANSI casting can never shift or reject them.
+years 2000-2099; anything else reads as NULL.  Values are cast with
+``try_cast`` to ``timestamp_ntz`` so a session time zone, a daylight-saving gap
+or ANSI casting can never shift or reject them.
 """
 
 from __future__ import annotations
@@ -26,16 +26,14 @@ def blank_to_null(col: Column | str) -> Column:
 
 
 def compact_time(col: Column | str) -> Column:
-    """Parse ``yyMMddHHmm`` text to ``timestamp_ntz``; invalid text gives NULL."""
-    c = _c(col)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
+    """Parse ``yyMMddHHmm`` text to ``timestamp_ntz``; invalid text gives NULL.
 
-    ts = F.try_make_timestamp_ntz(
-        F.lit(2000) + part(1, 2), part(3, 2), part(5, 2), part(7, 2), part(9, 2), F.lit(0)
-    )
-    return F.when(c.rlike(COMPACT_TIME_PATTERN), ts)
+    The digits are put into ISO form in one step: Spark would work out the text
+    anew for every part that is cut from it.
+    """
+    c = _c(col)
+    iso = F.regexp_replace(c, "(..)(..)(..)(..)(..)", "20$1-$2-$3 $4:$5")
+    return F.when(c.rlike(COMPACT_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def is_compact_time(col: Column | str) -> Column:
